@@ -121,7 +121,7 @@ def parse_warning(value: Column) -> Column:
 
 def has_key(doc: Column, key: str) -> Column:
     """The JSON object has ``key`` (a JSON null value still counts as present)."""
-    return F.variant_get(doc, f"$.{key}").isNotNull()
+    return F.variant_get(doc, f"$.{key}", "variant").isNotNull()
 
 
 def is_valid_warning(doc: Column) -> Column:
@@ -136,7 +136,7 @@ def warning_fields(doc: Column) -> dict[str, Column]:
     """Typed warning fields; a value of the wrong JSON type reads as null."""
 
     def field(key):
-        return F.variant_get(doc, f"$.{key}")
+        return F.variant_get(doc, f"$.{key}", "variant")
 
     return {
         "segmentId": F.when(is_json_integer(field("segmentId")), as_long(field("segmentId"))),

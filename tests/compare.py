@@ -52,8 +52,13 @@ def _sort_key(row):
 
 
 def _close(a, b, rel=1e-9):
+    import datetime
+
     if a is None or b is None:
         return a is None and b is None
+    for x, y in ((a, b), (b, a)):
+        if type(x) is datetime.date and isinstance(y, datetime.datetime):
+            return x == y.date()
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
     if hasattr(a, "to_pydatetime"):
