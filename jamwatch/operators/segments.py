@@ -57,9 +57,12 @@ def _window_stat_aggs() -> list[Column]:
     ]
 
 
-def _finish_window_stats(agg: DataFrame, windows: WindowSpec, rules: CongestionRules) -> DataFrame:
+def _finish_window_stats(
+    agg: DataFrame, windows: WindowSpec, rules: CongestionRules, extra: tuple[str, ...] = ()
+) -> DataFrame:
     inexact = F.col("inexactRows") > 0
     return agg.select(
+        *extra,
         "segmentId",
         "windowStart",
         (F.col("windowStart") + F.lit(windows.window_ms)).alias("windowEnd"),
