@@ -35,3 +35,18 @@ def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None
         .option("topic", topic)
         .save()
     )
+
+
+def write_jdbc(
+    rows: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 1000,
+    column_types: str | None = None,
+) -> None:
+    """Append rows to a JDBC table in batches (the history store's database form).
+
+    ``column_types`` (``createTableColumnTypes``) sizes text columns, for
+    example ``"grade VARCHAR(20), level VARCHAR(20)"``.
+    """
+    writer = rows.write.mode("append").option("batchsize", str(batch_size))
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.jdbc(url, table, properties=properties)
