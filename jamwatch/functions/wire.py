@@ -1,10 +1,12 @@
-"""Wire-format expressions: decode and encode the topics' JSON messages.
-
-A raw message is parsed once into a struct whose fields are VARIANT, so each
-field's JSON type can be checked exactly (a quoted number or a numeric grade is
-not a valid reading) without a second parse.  Structural damage -- truncation,
-single quotes, a top-level array -- lands in the corrupt-record column.
-Trailing text after the first object is accepted.
+"""Wire-format expressions: decode and validate the topics' JSON messages.
+
+A raw message is parsed once with a typed schema covering both reading kinds.
+Spark's JSON reader gives exactly the strictness the readings need: a field of
+the wrong JSON type (a quoted number, a decimal where an integer belongs) reads
+as null while the other fields survive, and structural damage (truncation,
+single quotes, a top-level array) nulls the whole record.  Text fields are read
+as VARIANT so that a number or object given as the grade is told apart from a
+string.  Trailing text after the first object is accepted.
 """
 
 from __future__ import annotations
@@ -18,134 +20,93 @@ from jamwatch.functions.numeric import is_finite
 SEGMENT_KEYS = ("segmentId", "grade", "q", "v", "k", "timestamp")
 INTERSECTION_KEYS = ("intersectionId", "avgSpeed", "vehicleCount", "timestamp")
 
-_CORRUPT = "_corrupt"
-_READING_KEYS = ("segmentId", "grade", "q", "v", "k", "timestamp", "intersectionId", "avgSpeed", "vehicleCount")
-READING_PARSE_SCHEMA = ", ".join(f"`{k}` VARIANT" for k in _READING_KEYS) + f", `{_CORRUPT}` STRING"
-_PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
-
-
-def parse_reading(value: Column) -> Column:
-    """Parse a raw message into a struct of VARIANT fields plus a corrupt flag."""
-    return F.from_json(value, READING_PARSE_SCHEMA, _PARSE_OPTIONS)
-
-
-def _json_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def is_json_integer(v: Column) -> Column:
-    """The field holds a JSON integer that fits a 64-bit long."""
-    return F.coalesce(_json_type(v) == F.lit("BIGINT"), F.lit(False))
-
-
-def is_json_number(v: Column) -> Column:
-    """The field holds a JSON number (integer, decimal or exponent form)."""
-    t = _json_type(v)
-    return F.coalesce(t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit(False))
-
-
-def is_json_string(v: Column) -> Column:
-    return F.coalesce(_json_type(v) == F.lit("STRING"), F.lit(False))
+READING_SCHEMA = (
+    "segmentId BIGINT, grade VARIANT, q DOUBLE, v DOUBLE, k DOUBLE, timestamp BIGINT, "
+    "intersectionId BIGINT, avgSpeed DOUBLE, vehicleCount BIGINT"
+)
+WARNING_SCHEMA = (
+    "segmentId BIGINT, grade VARIANT, avgSpeed DOUBLE, totalVehicles DOUBLE, "
+    "windowStart BIGINT, windowEnd BIGINT, level VARIANT, timestamp VARIANT"
+)
+_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
-def as_long(v: Column) -> Column:
-    return F.variant_get(v, "$", "bigint")
+def string_value(v: Column) -> Column:
+    """The text of a VARIANT holding a JSON string; null for any other JSON type."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
-def as_double(v: Column) -> Column:
-    return F.variant_get(v, "$", "double")
-
-
-def as_string(v: Column) -> Column:
-    return F.variant_get(v, "$", "string")
-
-
-def _not_corrupt(parsed: Column) -> Column:
-    return parsed[_CORRUPT].isNull() & parsed.isNotNull()
+def parse_reading(value: Column) -> Column:
+    """Parse a raw message into the typed fields of both reading kinds."""
+    return F.from_json(value, READING_SCHEMA, _STRICT)
 
 
 def segment_fields(parsed: Column) -> dict[str, Column]:
-    """Typed segment-reading fields of a parsed message (null when mistyped)."""
+    """Typed segment-reading fields of a parsed message (null when absent or mistyped)."""
     return {
-        "segmentId": F.when(is_json_integer(parsed["segmentId"]), as_long(parsed["segmentId"])),
-        "grade": F.when(is_json_string(parsed["grade"]), as_string(parsed["grade"])),
-        "q": F.when(is_json_number(parsed["q"]), as_double(parsed["q"])),
-        "v": F.when(is_json_number(parsed["v"]), as_double(parsed["v"])),
-        "k": F.when(is_json_number(parsed["k"]), as_double(parsed["k"])),
-        "timestamp": F.when(is_json_integer(parsed["timestamp"]), as_long(parsed["timestamp"])),
+        "segmentId": parsed["segmentId"],
+        "grade": string_value(parsed["grade"]),
+        "q": parsed["q"],
+        "v": parsed["v"],
+        "k": parsed["k"],
+        "timestamp": parsed["timestamp"],
     }
 
 
 def is_segment_reading(parsed: Column) -> Column:
-    """Valid segment reading: well-formed object, six keys in exact case,
-    integer id and timestamp, string grade, finite numbers, nothing null."""
+    """Valid segment reading: six keys in exact case, integer id and timestamp,
+    string grade, finite numbers, nothing null."""
     f = segment_fields(parsed)
-    ok = _not_corrupt(parsed)
-    for name in ("segmentId", "grade", "timestamp"):
-        ok = ok & f[name].isNotNull()
+    ok = f["segmentId"].isNotNull() & f["grade"].isNotNull() & f["timestamp"].isNotNull()
     for name in ("q", "v", "k"):
         ok = ok & is_finite(f[name])
     return F.coalesce(ok, F.lit(False))
 
 
 def intersection_fields(parsed: Column) -> dict[str, Column]:
-    """Typed intersection-reading fields of a parsed message (null when mistyped)."""
-    return {
-        "intersectionId": F.when(is_json_integer(parsed["intersectionId"]), as_long(parsed["intersectionId"])),
-        "avgSpeed": F.when(is_json_number(parsed["avgSpeed"]), as_double(parsed["avgSpeed"])),
-        "vehicleCount": F.when(is_json_integer(parsed["vehicleCount"]), as_long(parsed["vehicleCount"])),
-        "timestamp": F.when(is_json_integer(parsed["timestamp"]), as_long(parsed["timestamp"])),
-    }
+    return {name: parsed[name] for name in INTERSECTION_KEYS}
 
 
 def is_intersection_reading(parsed: Column) -> Column:
     """Valid intersection reading: integer id, count and timestamp, finite speed."""
-    f = intersection_fields(parsed)
-    ok = _not_corrupt(parsed)
-    for name in ("intersectionId", "vehicleCount", "timestamp"):
-        ok = ok & f[name].isNotNull()
-    ok = ok & is_finite(f["avgSpeed"])
-    return F.coalesce(ok, F.lit(False))
+    ok = parsed["intersectionId"].isNotNull() & parsed["vehicleCount"].isNotNull() & parsed["timestamp"].isNotNull()
+    return F.coalesce(ok & is_finite(parsed["avgSpeed"]), F.lit(False))
 
 
 # --- warning topic ---------------------------------------------------------
 
 
 def parse_warning(value: Column) -> Column:
-    """Parse a warning message as one JSON value (VARIANT), null if it is not JSON.
-
-    Surrounding blanks are ignored, as the consumer strips each message.
-    """
-    return F.try_parse_json(F.trim(value))
+    """Typed warning fields of a message (surrounding blanks ignored, as the consumer strips)."""
+    return F.from_json(F.trim(value), WARNING_SCHEMA, _STRICT)
 
 
-def has_key(doc: Column, key: str) -> Column:
-    """The JSON object has ``key`` (a JSON null value still counts as present)."""
-    return F.variant_get(doc, f"$.{key}", "variant").isNotNull()
+def warning_keys(value: Column) -> Column:
+    """Keys of the message's top-level JSON object; null when it is not a JSON object."""
+    return F.json_object_keys(F.trim(value))
 
 
-def is_valid_warning(doc: Column) -> Column:
-    """All seven required keys present in exact case; values may be null."""
+def is_valid_warning(keys: Column) -> Column:
+    """All seven required keys present in exact case; their values may be null."""
     ok = F.lit(True)
     for key in REQUIRED_WARNING_KEYS:
-        ok = ok & has_key(doc, key)
+        ok = ok & F.array_contains(keys, key)
     return F.coalesce(ok, F.lit(False))
 
 
-def warning_fields(doc: Column) -> dict[str, Column]:
-    """Typed warning fields; a value of the wrong JSON type reads as null."""
-
-    def field(key):
-        return F.variant_get(doc, f"$.{key}", "variant")
+def warning_fields(parsed: Column) -> dict[str, Column]:
+    """Typed warning fields; a value of the wrong JSON type reads as null.
 
+    The optional ``timestamp`` comes back as text whatever its JSON type.
+    """
+    ts = parsed["timestamp"]
     return {
-        "segmentId": F.when(is_json_integer(field("segmentId")), as_long(field("segmentId"))),
-        "grade": F.when(is_json_string(field("grade")), as_string(field("grade"))),
-        "avgSpeed": F.when(is_json_number(field("avgSpeed")), as_double(field("avgSpeed"))),
-        "totalVehicles": F.when(is_json_number(field("totalVehicles")), as_double(field("totalVehicles"))),
-        "windowStart": F.when(is_json_integer(field("windowStart")), as_long(field("windowStart"))),
-        "windowEnd": F.when(is_json_integer(field("windowEnd")), as_long(field("windowEnd"))),
-        "level": F.when(is_json_string(field("level")), as_string(field("level"))),
-        "timestamp": F.when(field("timestamp").isNotNull() & ~F.is_variant_null(field("timestamp")),
-                            as_string(field("timestamp"))),
+        "segmentId": parsed["segmentId"],
+        "grade": string_value(parsed["grade"]),
+        "avgSpeed": parsed["avgSpeed"],
+        "totalVehicles": parsed["totalVehicles"],
+        "windowStart": parsed["windowStart"],
+        "windowEnd": parsed["windowEnd"],
+        "level": string_value(parsed["level"]),
+        "timestamp": F.when(~F.is_variant_null(ts), F.variant_get(ts, "$", "string")),
     }

@@ -27,10 +27,11 @@ IDENTITY = ("segment_id", "window_start", "window_end")
 
 def validate_warnings(messages: DataFrame, keep: tuple[str, ...] = ("msgOffset", "brokerTime")) -> DataFrame:
     """Valid warnings with typed fields; redelivered copies stay separate messages."""
-    doc = wire.parse_warning(F.col("value"))
-    parsed = messages.select(*keep, doc.alias("_doc"))
-    fields = wire.warning_fields(F.col("_doc"))
-    return parsed.filter(wire.is_valid_warning(F.col("_doc"))).select(
+    parsed = messages.select(
+        *keep, wire.parse_warning(F.col("value")).alias("_w"), wire.warning_keys(F.col("value")).alias("_keys")
+    )
+    fields = wire.warning_fields(F.col("_w"))
+    return parsed.filter(wire.is_valid_warning(F.col("_keys"))).select(
         *keep, *[fields[name].alias(name) for name in VALID_COLUMNS]
     )
 
