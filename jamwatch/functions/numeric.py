@@ -1,11 +1,12 @@
 """Numeric expressions: finiteness, exact sums and output rounding.
 
-Window means and totals are compared with thresholds on *exact* sums: each
-double is turned into a DECIMAL (Spark converts a double through its shortest
-decimal text, so 59.79 becomes exactly 59.790000), summed without rounding
-error, and only turned back into a double for output.  A value too large for
-the decimal type marks its window as inexact, and that window falls back to
-plain double arithmetic instead of failing the job.
+Window means and totals are compared with thresholds on *exact* sums.  Each
+reading's double is quantized once to an integer count of micro-units
+(``floor(x * 1e6 + 0.5)``; 59.79 becomes exactly 59790000), summed as a long
+without rounding error, and only turned back into a double for output.  Per
+window, comparisons run on those integers as DECIMALs.  A value too large to
+quantize, or a sum that overflows, marks its window as inexact, and that
+window falls back to plain double arithmetic instead of failing the job.
 """
 
 from __future__ import annotations
@@ -15,9 +16,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact representation of one reading's speed or flow: 12 integer digits and
-# 6 decimals, small enough to stay in Spark's compact (long-backed) decimal.
-EXACT_TYPE = "decimal(18,6)"
 
 _INF = float("inf")
 
@@ -30,9 +28,25 @@ def is_finite(col: Column) -> Column:
     return col.isNotNull() & (F.abs(col) < F.lit(_INF))
 
 
+# Micro-units per unit, and the largest magnitude that is quantized (beyond it a
+# window is summed in doubles).
+MICRO = 1_000_000
+_QUANTIZE_LIMIT = 1e9
+
+
 def exact(col: Column) -> Column:
-    """The value as an exact decimal, or null when it does not fit."""
-    return col.try_cast(EXACT_TYPE)
+    """The value in integer micro-units (a long), or null when it is too large."""
+    return F.when(F.abs(col) < F.lit(_QUANTIZE_LIMIT), F.floor(col * F.lit(float(MICRO)) + F.lit(0.5)))
+
+
+def exact_sum(col: Column) -> Column:
+    """Sum of micro-units; null if the sum overflows a long."""
+    return F.try_sum(exact(col))
+
+
+def from_micro(total: Column) -> Column:
+    """A micro-unit sum as an exact decimal (for per-window comparisons)."""
+    return total.cast("decimal(38,0)") / F.lit(MICRO)
 
 
 def ratio_double(num: Column, den: Column) -> Column:
@@ -40,6 +54,11 @@ def ratio_double(num: Column, den: Column) -> Column:
     return num.cast("double") / den.cast("double")
 
 
+def micro_ratio_double(micro_sum: Column, den: Column) -> Column:
+    """A micro-unit sum divided by ``den``, as the double nearest each step."""
+    return (micro_sum.cast("double") / F.lit(float(MICRO))) / den.cast("double")
+
+
 def round_half_up(col: Column, scale: int = 2) -> Column:
     """Round to ``scale`` decimals, ties away from zero (on the decimal text)."""
     return F.round(col, scale)

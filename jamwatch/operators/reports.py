@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamwatch.config import DEFAULT_WINDOWS, WindowSpec
-from jamwatch.functions.numeric import is_finite
+from jamwatch.functions.numeric import is_finite, micro_ratio_double
 from jamwatch.functions.timefmt import MS_PER_HOUR, floor_to, utc_date_of_ms, utc_hour_of_ms
 from jamwatch.operators import intersections as ix
 from jamwatch.operators.joins import sized_broadcast
@@ -297,7 +297,7 @@ def intersection_daily_summary(readings: DataFrame, windows: WindowSpec = DEFAUL
             F.sum("readings").alias("readings"),
             F.count(F.lit(1)).alias("windows"),
             F.count_if("_warns").alias("warningWindows"),
-            F.sum("speedSum").alias("_s"),
+            F.try_sum("speedSum").alias("_s"),
             F.sum("speedSumD").alias("_sd"),
             F.max(F.col("inexact").cast("int")).alias("_inexact"),
         )
@@ -307,8 +307,8 @@ def intersection_daily_summary(readings: DataFrame, windows: WindowSpec = DEFAUL
             "readings",
             "windows",
             "warningWindows",
-            F.when(F.col("_inexact") == 1, F.col("_sd") / F.col("readings"))
-            .otherwise(F.col("_s").cast("double") / F.col("readings"))
+            F.when((F.col("_inexact") == 1) | F.col("_s").isNull(), F.col("_sd") / F.col("readings"))
+            .otherwise(micro_ratio_double(F.col("_s"), F.col("readings")))
             .alias("meanSpeed"),
         )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamwatch.config import DEFAULT_RULES, DEFAULT_WINDOWS, CongestionRules, WindowSpec
-from jamwatch.functions.numeric import dec, exact, is_finite, ratio_double
+from jamwatch.functions.numeric import MICRO, dec, exact, exact_sum, is_finite, micro_ratio_double
 from jamwatch.functions.timefmt import floor_to
 
 REQUIRED_READING_FIELDS = ("segmentId", "grade", "q", "v", "k", "timestamp")
@@ -45,14 +45,13 @@ def vehicles_per_second(readings: DataFrame, rules: CongestionRules = DEFAULT_RU
 
 
 def _window_stat_aggs() -> list[Column]:
-    v_exact, q_exact = exact(F.col("v")), exact(F.col("q"))
     return [
         F.count(F.lit(1)).alias("readings"),
-        F.sum(v_exact).alias("speedSum"),
-        F.sum(q_exact).alias("flowSum"),
+        exact_sum(F.col("v")).alias("speedSum"),
+        exact_sum(F.col("q")).alias("flowSum"),
         F.sum("v").alias("speedSumD"),
         F.sum("q").alias("flowSumD"),
-        F.count_if(v_exact.isNull() | q_exact.isNull()).alias("inexactRows"),
+        F.count_if(exact(F.col("v")).isNull() | exact(F.col("q")).isNull()).alias("inexactRows"),
         F.min(F.struct("timestamp", "grade")).alias("_first"),
     ]
 
@@ -60,7 +59,7 @@ def _window_stat_aggs() -> list[Column]:
 def _finish_window_stats(
     agg: DataFrame, windows: WindowSpec, rules: CongestionRules, extra: tuple[str, ...] = ()
 ) -> DataFrame:
-    inexact = F.col("inexactRows") > 0
+    inexact = (F.col("inexactRows") > 0) | F.col("speedSum").isNull() | F.col("flowSum").isNull()
     return agg.select(
         *extra,
         "segmentId",
@@ -68,10 +67,10 @@ def _finish_window_stats(
         (F.col("windowStart") + F.lit(windows.window_ms)).alias("windowEnd"),
         F.col("_first.grade").alias("grade"),
         F.when(inexact, F.col("speedSumD") / F.col("readings"))
-        .otherwise(ratio_double(F.col("speedSum"), F.col("readings")))
+        .otherwise(micro_ratio_double(F.col("speedSum"), F.col("readings")))
         .alias("avgSpeed"),
         F.when(inexact, F.col("flowSumD") / F.lit(float(rules.seconds_per_hour)))
-        .otherwise(ratio_double(F.col("flowSum"), F.lit(rules.seconds_per_hour)))
+        .otherwise(micro_ratio_double(F.col("flowSum"), F.lit(rules.seconds_per_hour)))
         .alias("totalVehicles"),
         "readings",
         "speedSum",
@@ -147,21 +146,31 @@ def previous_window_speed(
 # --- grading ---------------------------------------------------------------
 
 
+# Exact sums are long micro-unit totals: "mean < t" is "sum < t * MICRO * n",
+# evaluated as DECIMAL so no product can overflow.
+
+
+def _micro(value) -> Column:
+    return dec(value) * F.lit(MICRO)
+
+
 def _speed_below(rules_value, inexact: Column) -> Column:
     return F.when(inexact, F.col("speedSumD") < F.lit(float(rules_value)) * F.col("readings")).otherwise(
-        F.col("speedSum") < dec(rules_value) * F.col("readings")
+        F.col("speedSum").cast("decimal(38,0)") < _micro(rules_value) * F.col("readings")
     )
 
 
 def _speed_above(rules_value, inexact: Column) -> Column:
     return F.when(inexact, F.col("speedSumD") > F.lit(float(rules_value)) * F.col("readings")).otherwise(
-        F.col("speedSum") > dec(rules_value) * F.col("readings")
+        F.col("speedSum").cast("decimal(38,0)") > _micro(rules_value) * F.col("readings")
     )
 
 
 def _vehicles_above(rules_value, rules: CongestionRules, inexact: Column) -> Column:
     per_hour = dec(rules_value) * F.lit(rules.seconds_per_hour)
-    return F.when(inexact, F.col("flowSumD") > per_hour.cast("double")).otherwise(F.col("flowSum") > per_hour)
+    return F.when(inexact, F.col("flowSumD") > per_hour.cast("double")).otherwise(
+        F.col("flowSum").cast("decimal(38,0)") > per_hour * F.lit(MICRO)
+    )
 
 
 def rule_columns(rules: CongestionRules = DEFAULT_RULES) -> dict[str, Column]:
@@ -174,13 +183,15 @@ def rule_columns(rules: CongestionRules = DEFAULT_RULES) -> dict[str, Column]:
     num, den = F.lit(ratio.numerator), F.lit(ratio.denominator)
     any_inexact = inexact | F.col("prevInexact")
     prev_fast = F.when(any_inexact, F.col("prevSpeedSumD") > F.lit(float(rules.drop_prev_min)) * F.col("prevReadings")).otherwise(
-        F.col("prevSpeedSum") > dec(rules.drop_prev_min) * F.col("prevReadings")
+        F.col("prevSpeedSum").cast("decimal(38,0)") > _micro(rules.drop_prev_min) * F.col("prevReadings")
     )
     # speed < ratio * prev  <=>  S * PN * den < num * PS * N   (all counts positive)
+    s_exact = F.col("speedSum").cast("decimal(38,0)")
+    ps_exact = F.col("prevSpeedSum").cast("decimal(38,0)")
     dropped = F.when(
         any_inexact,
         F.col("speedSumD") * F.col("prevReadings") * den < num * F.col("prevSpeedSumD") * F.col("readings"),
-    ).otherwise(F.col("speedSum") * F.col("prevReadings") * den < num * F.col("prevSpeedSum") * F.col("readings"))
+    ).otherwise(s_exact * F.col("prevReadings") * den < num * ps_exact * F.col("readings"))
     r4 = (
         F.col("prevSpeed").isNotNull()
         & prev_fast
