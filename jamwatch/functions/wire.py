@@ -28,6 +28,7 @@ WARNING_SCHEMA = (
     "segmentId BIGINT, grade VARIANT, avgSpeed DOUBLE, totalVehicles DOUBLE, "
     "windowStart BIGINT, windowEnd BIGINT, level VARIANT, timestamp VARIANT"
 )
+READING_FIELDS = ("segmentId", "grade", "q", "v", "k", "timestamp", "intersectionId", "avgSpeed", "vehicleCount")
 _STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
@@ -87,11 +88,12 @@ def warning_keys(value: Column) -> Column:
 
 
 def is_valid_warning(keys: Column) -> Column:
-    """All seven required keys present in exact case; their values may be null."""
-    ok = F.lit(True)
-    for key in REQUIRED_WARNING_KEYS:
-        ok = ok & F.array_contains(keys, key)
-    return F.coalesce(ok, F.lit(False))
+    """All seven required keys present in exact case; their values may be null.
+
+    One set intersection, so the key list is computed once per message.
+    """
+    required = F.array(*[F.lit(k) for k in REQUIRED_WARNING_KEYS])
+    return F.coalesce(F.size(F.array_intersect(keys, required)) == F.lit(len(REQUIRED_WARNING_KEYS)), F.lit(False))
 
 
 def warning_fields(parsed: Column) -> dict[str, Column]:

@@ -41,25 +41,31 @@ def classify_raw_messages(raw: DataFrame) -> DataFrame:
     return with_parsed(raw).withColumn("kind", kind_column()).drop(_PARSED)
 
 
+def _valid_parses(raw: DataFrame, keep: tuple[str, ...], is_valid) -> DataFrame:
+    """Parsed messages that pass ``is_valid``, one parse per message.
+
+    The parse goes into a one-element array that is filtered and inlined, so
+    the validity test reads the parsed struct once instead of the optimizer
+    repeating the parse inside a pushed-down filter.
+    """
+    parsed = F.array(wire.parse_reading(F.col("value")))
+    return raw.select(*keep, F.inline(F.filter(parsed, is_valid)))
+
+
 def decode_segment_readings(raw: DataFrame, keep: tuple[str, ...] = ("msgOffset",)) -> DataFrame:
     """Typed segment readings from raw messages; every other message is dropped.
 
     ``keep`` names raw columns carried along (offset, broker time, ...).
     """
-    parsed = with_parsed(raw)
-    fields = wire.segment_fields(F.col(_PARSED))
-    return parsed.filter(wire.is_segment_reading(F.col(_PARSED))).select(
-        *keep, *[fields[name].alias(name) for name in wire.SEGMENT_KEYS]
-    )
+    rows = _valid_parses(raw, keep, wire.is_segment_reading)
+    fields = wire.segment_fields(F.struct(*[F.col(c) for c in wire.READING_FIELDS]))
+    return rows.select(*keep, *[fields[name].alias(name) for name in wire.SEGMENT_KEYS])
 
 
 def decode_intersection_readings(raw: DataFrame, keep: tuple[str, ...] = ("msgOffset",)) -> DataFrame:
     """Typed intersection readings from raw messages; every other message is dropped."""
-    parsed = with_parsed(raw)
-    fields = wire.intersection_fields(F.col(_PARSED))
-    return parsed.filter(wire.is_intersection_reading(F.col(_PARSED))).select(
-        *keep, *[fields[name].alias(name) for name in wire.INTERSECTION_KEYS]
-    )
+    rows = _valid_parses(raw, keep, wire.is_intersection_reading)
+    return rows.select(*keep, *wire.INTERSECTION_KEYS)
 
 
 def malformed_messages(raw: DataFrame) -> DataFrame:
