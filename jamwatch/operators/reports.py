@@ -201,25 +201,23 @@ def arrival_ranges(rows: DataFrame, order_col: str, parts: int) -> Column:
     return F.size(F.filter(bound_arr, lambda b: b < key))
 
 
-def late_segment_readings(
-    readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, partitions: int | None = None
+def late_readings(
+    rows: DataFrame, key_col: str, windows: WindowSpec = DEFAULT_WINDOWS, partitions: int | None = None
 ) -> DataFrame:
-    """Valid readings (one per seq) that arrived after their window closed.
-
-    In arrival order (receivedAt, seq), a reading's watermark is the largest
-    event time among earlier readings minus the watermark delay.  Readings are
-    cut into arrival ranges of similar size; a running-maximum window runs
-    inside each range, and a broadcast prefix table of one row per range adds
-    the maximum of all earlier ranges.  No step sees more than one range.
+    """Readings (one per seq) that arrived after their window closed.
+
+    ``rows`` holds valid readings with ``seq``, ``key_col``, ``timestamp`` and
+    ``receivedAt``.  In arrival order (receivedAt, seq), a reading's watermark
+    is the largest event time among earlier readings minus the watermark
+    delay.  Readings are cut into arrival ranges of similar size; a
+    running-maximum window runs inside each range, and a broadcast prefix table
+    of one row per range adds the maximum of all earlier ranges.  No step sees
+    more than one range.
     """
-    spark = readings.sparkSession
+    spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        readings.filter(valid_reading())
-        .select("seq", "segmentId", "timestamp", "receivedAt")
-        .dropDuplicates(["seq"])
-    )
-    ranged = rows.withColumn("_range", arrival_ranges(rows, "receivedAt", n))
+    once = rows.select("seq", key_col, "timestamp", "receivedAt").dropDuplicates(["seq"])
+    ranged = once.withColumn("_range", arrival_ranges(once, "receivedAt", n))
     prefix = (
         ranged.groupBy("_range")
         .agg(F.max("timestamp").alias("_rangeMax"))
@@ -242,7 +240,7 @@ def late_segment_readings(
         .filter(F.col("watermark").isNotNull() & (F.col("windowEnd") <= F.col("watermark")))
         .select(
             "seq",
-            "segmentId",
+            key_col,
             "timestamp",
             "windowEnd",
             "watermark",
@@ -251,6 +249,42 @@ def late_segment_readings(
     )
 
 
+def late_segment_readings(
+    readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, partitions: int | None = None
+) -> DataFrame:
+    """Valid segment readings that arrived after their 10-second window had closed."""
+    return late_readings(readings.filter(valid_reading()), "segmentId", windows, partitions)
+
+
+def late_intersection_readings(
+    readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, partitions: int | None = None
+) -> DataFrame:
+    """Valid intersection readings that arrived after their 10-second window had closed."""
+    return late_readings(readings.filter(ix.valid_intersection_reading()), "intersectionId", windows, partitions)
+
+
+def segment_flow_density_profile(readings: DataFrame, catalogue: DataFrame, band: float = 10.0) -> DataFrame:
+    """The speed-flow-density diagram of the network, by catalogue grade and density band.
+
+    Valid readings of catalogued segments are binned by density ``k`` into
+    bands of ``band`` vehicles/km/lane; each (grade, band) row has the
+    readings, mean speed, mean flow and mean density.  It is the empirical
+    curve the Greenshields model and its per-segment fit summarize.
+    """
+    cat = sized_broadcast(catalogue.select("segmentId", F.col("grade").alias("catalogueGrade")))
+    rows = readings.filter(valid_reading()).select("segmentId", "q", "v", "k").join(cat, "segmentId", "inner")
+    return (
+        rows.withColumn("densityBand", (F.floor(F.col("k") / F.lit(band)) * F.lit(band)).cast("double"))
+        .groupBy(F.col("catalogueGrade").alias("grade"), "densityBand")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.avg("v").alias("meanSpeed"),
+            F.avg("q").alias("meanFlow"),
+            F.avg("k").alias("meanDensity"),
+        )
+    )
+
+
 # --- de-duplication --------------------------------------------------------------
 
 SEGMENT_PAYLOAD = ("segmentId", "grade", "q", "v", "k", "timestamp", "vFree", "kJam")

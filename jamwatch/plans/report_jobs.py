@@ -101,3 +101,11 @@ def intersection_daily_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def top_warning_intersections(spark: SparkSession, base: str) -> DataFrame:
     return rp.top_warning_intersections(ix.intersection_warnings(tables.intersection_readings(spark, base)))
+
+
+def late_intersection_readings(spark: SparkSession, base: str) -> DataFrame:
+    return rp.late_intersection_readings(tables.intersection_readings(spark, base))
+
+
+def segment_flow_density_profile(spark: SparkSession, base: str) -> DataFrame:
+    return rp.segment_flow_density_profile(_readings(spark, base), _catalogue(spark, base))
