@@ -9,7 +9,6 @@ can run on exact sums.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import Decimal
 from fractions import Fraction
 
 
@@ -49,9 +48,6 @@ class CongestionRules:
     # Flow is in vehicles per hour and each reading stands for one second.
     seconds_per_hour: int = 3600
 
-    def dec(self, name: str) -> Decimal:
-        return Decimal(getattr(self, name))
-
     def ratio(self) -> Fraction:
         return Fraction(self.drop_ratio)
 

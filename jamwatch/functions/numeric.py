@@ -44,15 +44,6 @@ def exact_sum(col: Column) -> Column:
     return F.try_sum(exact(col))
 
 
-def from_micro(total: Column) -> Column:
-    """A micro-unit sum as an exact decimal (for per-window comparisons)."""
-    return total.cast("decimal(38,0)") / F.lit(MICRO)
-
-
-def ratio_double(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, computed once from exact operands."""
-    return num.cast("double") / den.cast("double")
-
 
 def micro_ratio_double(micro_sum: Column, den: Column) -> Column:
     """A micro-unit sum divided by ``den``, as the double nearest each step."""

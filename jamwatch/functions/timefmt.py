@@ -60,8 +60,3 @@ def truncate_ts_to_hour(ts: Column) -> Column:
 def ms_to_ts(ms: Column) -> Column:
     """Epoch milliseconds as a TIMESTAMP (an instant) for event-time windows."""
     return F.timestamp_millis(ms)
-
-
-def ts_col_to_ms(ts: Column) -> Column:
-    """Alias of :func:`ts_to_ms` for window bounds."""
-    return F.unix_millis(ts)

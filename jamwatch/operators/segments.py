@@ -44,7 +44,7 @@ def vehicles_per_second(readings: DataFrame, rules: CongestionRules = DEFAULT_RU
     )
 
 
-def _window_stat_aggs() -> list[Column]:
+def window_stat_aggs() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("readings"),
         exact_sum(F.col("v")).alias("speedSum"),
@@ -56,7 +56,7 @@ def _window_stat_aggs() -> list[Column]:
     ]
 
 
-def _finish_window_stats(
+def finish_window_stats(
     agg: DataFrame, windows: WindowSpec, rules: CongestionRules, extra: tuple[str, ...] = ()
 ) -> DataFrame:
     inexact = (F.col("inexactRows") > 0) | F.col("speedSum").isNull() | F.col("flowSum").isNull()
@@ -94,8 +94,8 @@ def window_stats_exact(
     valid = readings.filter(valid_reading()).withColumn(
         "windowStart", floor_to(F.col("timestamp"), windows.window_ms)
     )
-    agg = valid.groupBy("segmentId", "windowStart").agg(*_window_stat_aggs())
-    return _finish_window_stats(agg, windows, rules)
+    agg = valid.groupBy("segmentId", "windowStart").agg(*window_stat_aggs())
+    return finish_window_stats(agg, windows, rules)
 
 
 def segment_window_stats(
