@@ -13,7 +13,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is one cheap job (Parquet answers it from footers), run before
-    the join is planned, so the hint never ships an unbounded table.
+    The count is one cheap job on the small side (Parquet answers it from
+    footers), run before the join is planned, so the hint never ships an
+    unbounded table.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jamwatch.config import DEFAULT_WINDOWS, WindowSpec
 from jamwatch.functions.numeric import is_finite, micro_ratio_double
-from jamwatch.functions.timefmt import MS_PER_HOUR, floor_to, utc_date_of_ms, utc_hour_of_ms
+from jamwatch.functions.timefmt import MS_PER_HOUR, MS_PER_MINUTE, floor_to, utc_date_of_ms, utc_hour_of_ms
 from jamwatch.operators import intersections as ix
 from jamwatch.operators.joins import sized_broadcast
 from jamwatch.operators.segments import NORMAL, RISKY, SEVERE, valid_reading
@@ -153,12 +153,14 @@ def overreported_windows(readings: DataFrame, windows: WindowSpec = DEFAULT_WIND
     )
 
 
-def sensor_gaps(readings: DataFrame, min_gap_ms: int = 30_000, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+def sensor_gaps(readings: DataFrame, min_gap_ms: int = 30_000, bucket_ms: int = MS_PER_MINUTE) -> DataFrame:
     """Consecutive distinct valid timestamps of a segment more than ``min_gap_ms`` apart.
 
-    Timestamps are split into (segment, hour) buckets.  Inside a bucket a lag
-    finds the predecessor; the first timestamp of a bucket takes the last one
-    of the segment's previous non-empty bucket from a small per-bucket table.
+    Distinct timestamps (copies collapse map-side) are split into
+    (segment, minute) buckets, so a bucket holds at most 60,000 millisecond
+    values however hot the segment is.  Inside a bucket a lag finds the
+    predecessor; the first timestamp of a bucket takes the last one of the
+    segment's previous non-empty bucket from a small per-bucket table.
     """
     ts = (
         readings.filter(valid_reading())
