@@ -35,7 +35,8 @@ def greenshields_flow(readings: DataFrame, catalogue: DataFrame) -> DataFrame:
     rows = readings.filter(F.col("segmentId").isNotNull() & is_finite(F.col("k"))).select(
         "seq", "segmentId", "k", "v", "q"
     )
-    v_model = F.col("catVFree") * (F.lit(1.0) - F.col("k") / F.col("catKJam"))
+    # A zero jam density gives no model (null) instead of failing the job.
+    v_model = F.col("catVFree") * (F.lit(1.0) - F.try_divide(F.col("k"), F.col("catKJam")))
     return (
         rows.join(cat, "segmentId", "inner")
         .withColumn("vModel", v_model)
