@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from tests import reference_decode as ref
+from tests import rules_decode as ref
 
 WINDOW = 10_000
 DELAY = 5_000

@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 
 from jamwatch.plans import raw_jobs, report_jobs
-from tests import reference_decode as ref
-from tests import reference_stream as rs
+from tests import rules_decode as ref
+from tests import rules_stream as rs
 
 
 def _messages(base):

@@ -7,7 +7,7 @@ import pytest
 
 from jamwatch.operators import messages as msg
 from jamwatch.plans import raw_jobs
-from tests import reference_decode as ref
+from tests import rules_decode as ref
 
 # Made-up messages covering each way a reading can be damaged.
 HAND_MESSAGES = [
