@@ -219,7 +219,9 @@ def late_readings(
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     once = rows.select("seq", key_col, "timestamp", "receivedAt").dropDuplicates(["seq"])
-    ranged = once.withColumn("_range", arrival_ranges(once, "receivedAt", n))
+    # Boundaries only balance the ranges (any boundaries give the same result),
+    # so they come from the rows before de-duplication, sparing a shuffle.
+    ranged = once.withColumn("_range", arrival_ranges(rows, "receivedAt", n))
     prefix = (
         ranged.groupBy("_range")
         .agg(F.max("timestamp").alias("_rangeMax"))
