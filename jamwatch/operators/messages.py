@@ -18,17 +18,7 @@ SEGMENT = "segment"
 INTERSECTION = "intersection"
 MALFORMED = "malformed"
 
-_PARSED = "_parsed"
-
-
-def with_parsed(raw: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the parsed message struct as a hidden column."""
-    return raw.withColumn(_PARSED, wire.parse_reading(F.col(value_col)))
-
-
-def kind_column() -> Column:
-    """'segment', 'intersection' or 'malformed' for a frame with the parsed column."""
-    p = F.col(_PARSED)
+def _kind_of_parsed(p: Column) -> Column:
     return (
         F.when(wire.is_segment_reading(p), F.lit(SEGMENT))
         .when(wire.is_intersection_reading(p), F.lit(INTERSECTION))
@@ -36,9 +26,19 @@ def kind_column() -> Column:
     )
 
 
+def kind_column(value_col: str = "value") -> Column:
+    """'segment', 'intersection' or 'malformed' for a raw message.
+
+    The parse sits in a one-element array and the tests run in a lambda over
+    it, so each message is parsed once wherever the optimizer moves the column.
+    """
+    parsed = F.array(wire.parse_reading(F.col(value_col)))
+    return F.get(F.transform(parsed, _kind_of_parsed), 0)
+
+
 def classify_raw_messages(raw: DataFrame) -> DataFrame:
     """Every raw message with its kind; keeps all original columns."""
-    return with_parsed(raw).withColumn("kind", kind_column()).drop(_PARSED)
+    return raw.withColumn("kind", kind_column())
 
 
 def _valid_parses(raw: DataFrame, keep: tuple[str, ...], is_valid) -> DataFrame:

@@ -1,8 +1,8 @@
 """Segment readings -> 10-second window statistics -> look-back -> congestion levels.
 
-The core of the segment job.  Window statistics keep exact decimal sums next to
-the double outputs so that the grading rules compare exactly; see
-:mod:`jamwatch.functions.numeric`.
+The core of the segment job.  Window statistics keep exact integer sums (in
+micro-units) next to the double outputs so that the grading rules compare
+exactly; see :mod:`jamwatch.functions.numeric`.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from jamwatch.config import DEFAULT_RULES, DEFAULT_WINDOWS, CongestionRules, Win
 from jamwatch.functions.numeric import MICRO, dec, exact, exact_sum, is_finite, micro_ratio_double
 from jamwatch.functions.timefmt import floor_to
 
-REQUIRED_READING_FIELDS = ("segmentId", "grade", "q", "v", "k", "timestamp")
-
 SEVERE = "severe"
 RISKY = "risky"
 NORMAL = "normal"
@@ -45,6 +43,9 @@ def vehicles_per_second(readings: DataFrame, rules: CongestionRules = DEFAULT_RU
 
 
 def window_stat_aggs() -> list[Column]:
+    """Aggregates of one (segment, window) group: count, exact and double sums of
+    speed and flow, rows too large to sum exactly, and the earliest reading's grade.
+    All are combinable, so Spark aggregates partially before the shuffle."""
     return [
         F.count(F.lit(1)).alias("readings"),
         exact_sum(F.col("v")).alias("speedSum"),
@@ -59,6 +60,11 @@ def window_stat_aggs() -> list[Column]:
 def finish_window_stats(
     agg: DataFrame, windows: WindowSpec, rules: CongestionRules, extra: tuple[str, ...] = ()
 ) -> DataFrame:
+    """Window bounds, grade, mean speed and vehicle total from :func:`window_stat_aggs`.
+
+    ``extra`` names columns of ``agg`` carried in front (the streaming form
+    keeps its ``window`` struct).
+    """
     inexact = (F.col("inexactRows") > 0) | F.col("speedSum").isNull() | F.col("flowSum").isNull()
     return agg.select(
         *extra,
