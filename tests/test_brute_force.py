@@ -83,3 +83,44 @@ def test_approx_warned_segments_within_five_percent(spark, sf_small):
     for hour, segs in per_hour.items():
         assert abs(got[hour]["segments"] - len(segs)) <= 0.05 * len(segs) + 1e-9
         assert got[hour]["warnings"] == count[hour]
+
+
+def _round2(x):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_segment_warning_messages_parse_back(spark, sf_small):
+    import json
+
+    from jamwatch.plans import segment_jobs
+
+    warnings = {(r["segmentId"], r["windowStart"]): r for r in segment_jobs.segment_warnings(spark, sf_small).collect()}
+    messages = raw_jobs.segment_warning_messages(spark, sf_small).collect()
+    assert len(messages) == len(warnings)
+    for m in messages:
+        body = json.loads(m["value"])
+        w = warnings[(m["segmentId"], m["windowStart"])]
+        assert set(body) == {"segmentId", "grade", "avgSpeed", "totalVehicles", "windowStart", "windowEnd", "level", "timestamp"}
+        assert (body["segmentId"], body["grade"], body["windowStart"], body["windowEnd"], body["level"]) == (
+            w["segmentId"], w["grade"], w["windowStart"], w["windowEnd"], w["level"])
+        assert body["avgSpeed"] == _round2(w["avgSpeed"]) and body["totalVehicles"] == _round2(w["totalVehicles"])
+        assert isinstance(body["timestamp"], str) and "T" in body["timestamp"]
+
+
+def test_intersection_warning_messages_parse_back(spark, sf_small):
+    import json
+
+    from jamwatch.plans import intersection_jobs
+
+    warnings = {(r["intersectionId"], r["windowStart"]): r
+                for r in intersection_jobs.intersection_warnings(spark, sf_small).collect()}
+    messages = intersection_jobs.intersection_warning_messages(spark, sf_small).collect()
+    assert len(messages) == len(warnings) and messages
+    for m in messages:
+        body = json.loads(m["value"])
+        w = warnings[(m["intersectionId"], m["windowStart"])]
+        assert set(body) == {"intersectionId", "avgSpeed", "vehicleCount", "windowStart", "windowEnd", "warning", "timestamp"}
+        assert body["warning"] == "拥堵预警" and body["vehicleCount"] == w["vehicleCount"]
+        assert body["avgSpeed"] == _round2(w["avgSpeed"])
