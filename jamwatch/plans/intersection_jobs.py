@@ -12,6 +12,7 @@ from jamwatch.sources.sinks import write_table
 
 
 def intersection_window_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per intersection and 10-second window: mean speed, vehicle sum and reading count."""
     return ix.intersection_window_stats(tables.intersection_readings(spark, base))
 
 
@@ -22,4 +23,5 @@ def intersection_warnings(spark: SparkSession, base: str, out: str | None = None
 
 
 def intersection_warning_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Intersection warnings encoded as JSON messages: rounded speed, fixed label, emission time."""
     return msg.intersection_warning_messages(ix.intersection_warnings(tables.intersection_readings(spark, base)))
