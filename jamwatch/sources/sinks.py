@@ -17,7 +17,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read back with the written schema, so an empty result (no files) still has its columns.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_messages(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
