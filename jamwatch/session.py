@@ -30,6 +30,31 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
     }
 
 
+def cluster_conf(executor_cores_total: int) -> dict[str, str]:
+    """Settings for a large cluster run of the batch and streaming jobs.
+
+    * Shuffles start at about three partitions per core and adaptive execution
+      coalesces them toward 256 MB, so neither tiny nor oversized reducers
+      appear as the input grows.
+    * Skewed join partitions (a hot segment when a catalogue is too large to
+      broadcast) are split by adaptive skew-join handling.
+    * Scans read 256 MB splits; streaming state lives in RocksDB, which keeps
+      large window state off the JVM heap.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(8, 3 * executor_cores_total)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def local_session(
     app_name: str = "jamwatch",
     cores: str = "*",
