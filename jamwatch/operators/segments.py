@@ -57,6 +57,33 @@ def window_stat_aggs() -> list[Column]:
     ]
 
 
+def _grade_level_aggs() -> list[Column]:
+    """First level: per (segment, window, grade), fixed-width buffers only, so the
+    aggregation is hash-based and partial on the map side."""
+    return [
+        F.count(F.lit(1)).alias("readings"),
+        exact_sum(F.col("v")).alias("speedSum"),
+        exact_sum(F.col("q")).alias("flowSum"),
+        F.sum("v").alias("speedSumD"),
+        F.sum("q").alias("flowSumD"),
+        F.count_if(exact(F.col("v")).isNull() | exact(F.col("q")).isNull()).alias("inexactRows"),
+        F.min("timestamp").alias("firstTs"),
+    ]
+
+
+def _window_level_aggs() -> list[Column]:
+    """Second level: combine the per-grade rows of a window (a handful at most)."""
+    return [
+        F.sum("readings").alias("readings"),
+        F.try_sum("speedSum").alias("speedSum"),
+        F.try_sum("flowSum").alias("flowSum"),
+        F.sum("speedSumD").alias("speedSumD"),
+        F.sum("flowSumD").alias("flowSumD"),
+        (F.sum("inexactRows") + F.count_if(F.col("speedSum").isNull() | F.col("flowSum").isNull())).alias("inexactRows"),
+        F.min(F.struct(F.col("firstTs").alias("timestamp"), "grade")).alias("_first"),
+    ]
+
+
 def finish_window_stats(
     agg: DataFrame, windows: WindowSpec, rules: CongestionRules, extra: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -88,19 +115,30 @@ def finish_window_stats(
 
 
 def window_stats_exact(
-    readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, rules: CongestionRules = DEFAULT_RULES
+    readings: DataFrame,
+    windows: WindowSpec = DEFAULT_WINDOWS,
+    rules: CongestionRules = DEFAULT_RULES,
+    by_segment: bool = False,
 ) -> DataFrame:
     """Per segment and tumbling window: mean speed, vehicle total, grade, reading count.
 
     Keeps the exact sums (``speedSum``, ``flowSum``) and the ``inexact`` flag
     the grading rules need.  Every valid reading counts, copies included.
-    The aggregate is partial on the map side, so a hot segment is combined
-    before the shuffle, which is keyed by (segment, window).
+
+    Two levels keep the heavy part hash-based: readings are first aggregated
+    per (segment, window, grade) with fixed-width buffers -- partial on the map
+    side, so a hot segment is combined before it moves -- and the few rows per
+    window are then combined, which is where the earliest grade is picked.
+    With ``by_segment`` the second level runs after a shuffle by segment, the
+    partitioning the look-back needs anyway, so no extra shuffle is added.
     """
     valid = readings.filter(valid_reading()).withColumn(
         "windowStart", floor_to(F.col("timestamp"), windows.window_ms)
     )
-    agg = valid.groupBy("segmentId", "windowStart").agg(*window_stat_aggs())
+    per_grade = valid.groupBy("segmentId", "windowStart", "grade").agg(*_grade_level_aggs())
+    if by_segment:
+        per_grade = per_grade.repartition("segmentId")
+    agg = per_grade.groupBy("segmentId", "windowStart").agg(*_window_level_aggs())
     return finish_window_stats(agg, windows, rules)
 
 
@@ -144,7 +182,7 @@ def previous_window_speed(
     readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, rules: CongestionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Each segment window with its previous window's end and (if recent) mean speed."""
-    return with_previous_window(window_stats_exact(readings, windows, rules), windows).select(
+    return with_previous_window(window_stats_exact(readings, windows, rules, by_segment=True), windows).select(
         "segmentId", "windowStart", "avgSpeed", "prevWindowEnd", "prevSpeed"
     )
 
@@ -229,7 +267,7 @@ def graded_windows(
     readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, rules: CongestionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every segment window with exact parts, previous window and level."""
-    stats = with_previous_window(window_stats_exact(readings, windows, rules), windows)
+    stats = with_previous_window(window_stats_exact(readings, windows, rules, by_segment=True), windows)
     return stats.withColumn("level", level_column(rules))
 
 
@@ -261,7 +299,7 @@ def speed_drop_warnings(
     readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, rules: CongestionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Windows flagged only by the sudden-slowdown rule (R4), with the drop in percent."""
-    graded = with_previous_window(window_stats_exact(readings, windows, rules), windows)
+    graded = with_previous_window(window_stats_exact(readings, windows, rules, by_segment=True), windows)
     r = rule_columns(rules)
     return graded.filter(~r["r1"] & ~r["r2"] & ~r["r3"] & r["r4"]).select(
         "segmentId",
