@@ -298,17 +298,13 @@ INTERSECTION_PAYLOAD = ("intersectionId", "avgSpeed", "vehicleCount", "timestamp
 def keep_first_arrival(rows: DataFrame, payload: tuple[str, ...]) -> DataFrame:
     """One row per payload (nulls equal, NaN equal): the row with the smallest seq.
 
-    A min over (seq, other columns) per payload group: combinable on the map
-    side, so landing copies collapse before the shuffle.
+    ``min(seq)`` and ``min_by(column, seq)`` for the remaining columns are
+    combinable on the map side, so landing copies collapse before the shuffle;
+    with fixed-width columns (arrival time) the aggregation stays hash-based.
     """
     others = [c for c in rows.columns if c not in payload and c != "seq"]
-    first = F.min(F.struct("seq", *others)).alias("_first")
-    out = rows.groupBy(*payload).agg(first)
-    cols = {c: F.col(c) for c in payload}
-    cols["seq"] = F.col("_first.seq")
-    for c in others:
-        cols[c] = F.col(f"_first.{c}")
-    return out.select(*[cols[c].alias(c) for c in rows.columns])
+    aggs = [F.min("seq").alias("seq")] + [F.min_by(c, "seq").alias(c) for c in others]
+    return rows.groupBy(*payload).agg(*aggs).select(*rows.columns)
 
 
 def dedupe_segment_readings(readings: DataFrame) -> DataFrame:
