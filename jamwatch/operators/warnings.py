@@ -185,10 +185,10 @@ HISTORY_VALUE_COLUMNS = ("segment_id", "grade", "avg_speed", "total_vehicles", "
 
 def dedupe_warning_history(history: DataFrame) -> DataFrame:
     """One row per identical stored warning (nulls equal): the first insert (smallest id)."""
-    first = F.min(F.struct("id", "warning_time")).alias("_f")
-    return history.groupBy(*HISTORY_VALUE_COLUMNS).agg(first).select(
-        F.col("_f.id").alias("id"), *HISTORY_VALUE_COLUMNS, F.col("_f.warning_time").alias("warning_time")
-    )
+    # min and min_by keep fixed-width buffers, so the aggregation is hash-based.
+    return history.groupBy(*HISTORY_VALUE_COLUMNS).agg(
+        F.min("id").alias("id"), F.min_by("warning_time", "id").alias("warning_time")
+    ).select("id", *HISTORY_VALUE_COLUMNS, "warning_time")
 
 
 def _null_safe_identity(left: DataFrame, right: DataFrame) -> Column:
