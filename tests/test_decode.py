@@ -77,3 +77,22 @@ def test_publish_round_trip(spark, sf_tiny):
         # the message decodes back to the same reading
         assert ref.segment_reading(json.dumps(rows[r["seq"]])) == (
             r["segmentId"], r["grade"], r["q"], r["v"], r["k"], r["timestamp"])
+
+
+@pytest.mark.parametrize("which", ["sf_tiny", "odd_dir"])
+def test_publish_intersection_round_trip(spark, request, which):
+    import math
+
+    base = request.getfixturevalue(which)
+    published = {r["seq"]: r["value"] for r in raw_jobs.publish_intersection_readings(spark, base).collect()}
+    landed = spark.read.parquet(f"{base}/intersection_readings.parquet").collect()
+    valid = [r for r in landed if None not in (r["intersectionId"], r["avgSpeed"], r["vehicleCount"], r["timestamp"])
+             and math.isfinite(r["avgSpeed"])]
+    assert len(raw_jobs.publish_intersection_readings(spark, base).collect()) == len(valid)
+    for r in valid:
+        body = json.loads(published[r["seq"]])
+        assert body == {"intersectionId": r["intersectionId"], "avgSpeed": r["avgSpeed"],
+                        "vehicleCount": r["vehicleCount"], "timestamp": r["timestamp"]}
+        # the message decodes back to the same reading
+        assert ref.intersection_reading(published[r["seq"]]) == (
+            r["intersectionId"], r["avgSpeed"], r["vehicleCount"], r["timestamp"])
