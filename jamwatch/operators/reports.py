@@ -153,40 +153,46 @@ def overreported_windows(readings: DataFrame, windows: WindowSpec = DEFAULT_WIND
     )
 
 
-def sensor_gaps(readings: DataFrame, min_gap_ms: int = 30_000, bucket_ms: int = MS_PER_MINUTE) -> DataFrame:
-    """Consecutive distinct valid timestamps of a segment more than ``min_gap_ms`` apart.
-
-    Distinct timestamps (copies collapse map-side) are split into
-    (segment, minute) buckets, so a bucket holds at most 60,000 millisecond
-    values however hot the segment is.  Inside a bucket a lag finds the
-    predecessor; the first timestamp of a bucket takes the last one of the
-    segment's previous non-empty bucket from a small per-bucket table.
+def feed_gaps(rows: DataFrame, key_col: str, min_gap_ms: int = 30_000, bucket_ms: int = MS_PER_MINUTE) -> DataFrame:
+    """Consecutive distinct timestamps of one sensor more than ``min_gap_ms`` apart.
+
+    ``rows`` holds valid readings with ``key_col`` and ``timestamp``.  Distinct
+    timestamps (copies collapse map-side) are split into (sensor, minute)
+    buckets, so a bucket holds at most 60,000 millisecond values however hot
+    the sensor is.  Inside a bucket a lag finds the predecessor; the first
+    timestamp of a bucket takes the last one of the sensor's previous
+    non-empty bucket from a small per-bucket table.
     """
-    ts = (
-        readings.filter(valid_reading())
-        .select("segmentId", "timestamp")
-        .distinct()
-        .withColumn("_bucket", floor_to(F.col("timestamp"), bucket_ms))
-    )
-    inner_w = Window.partitionBy("segmentId", "_bucket").orderBy("timestamp")
-    bounds = ts.groupBy("segmentId", "_bucket").agg(F.max("timestamp").alias("_last"))
+    ts = rows.select(key_col, "timestamp").distinct().withColumn("_bucket", floor_to(F.col("timestamp"), bucket_ms))
+    inner_w = Window.partitionBy(key_col, "_bucket").orderBy("timestamp")
+    bounds = ts.groupBy(key_col, "_bucket").agg(F.max("timestamp").alias("_last"))
     prev_last = bounds.select(
-        "segmentId",
+        key_col,
         "_bucket",
-        F.lag("_last").over(Window.partitionBy("segmentId").orderBy("_bucket")).alias("_prevBucketLast"),
+        F.lag("_last").over(Window.partitionBy(key_col).orderBy("_bucket")).alias("_prevBucketLast"),
     )
     with_prev = ts.withColumn("_prevInBucket", F.lag("timestamp").over(inner_w)).join(
-        prev_last, ["segmentId", "_bucket"], "inner"
+        prev_last, [key_col, "_bucket"], "inner"
     )
     prev = F.coalesce(F.col("_prevInBucket"), F.col("_prevBucketLast"))
     return with_prev.filter(prev.isNotNull() & (F.col("timestamp") - prev > F.lit(min_gap_ms))).select(
-        "segmentId",
+        key_col,
         prev.alias("gapStart"),
         F.col("timestamp").alias("gapEnd"),
         (F.col("timestamp") - prev).alias("gapMs"),
     )
 
 
+def sensor_gaps(readings: DataFrame, min_gap_ms: int = 30_000) -> DataFrame:
+    """Silences of more than ``min_gap_ms`` between consecutive valid readings of a segment."""
+    return feed_gaps(readings.filter(valid_reading()), "segmentId", min_gap_ms)
+
+
+def intersection_sensor_gaps(readings: DataFrame, min_gap_ms: int = 30_000) -> DataFrame:
+    """Silences of more than ``min_gap_ms`` between consecutive valid readings of an intersection."""
+    return feed_gaps(readings.filter(ix.valid_intersection_reading()), "intersectionId", min_gap_ms)
+
+
 def arrival_ranges(rows: DataFrame, order_col: str, parts: int) -> Column:
     """A range number (0..parts-1) that grows with ``order_col``.
 

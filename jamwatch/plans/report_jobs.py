@@ -132,3 +132,8 @@ def late_intersection_readings(spark: SparkSession, base: str) -> DataFrame:
 def segment_flow_density_profile(spark: SparkSession, base: str) -> DataFrame:
     """Mean speed, flow and density of valid readings by catalogue grade and density band."""
     return rp.segment_flow_density_profile(_readings(spark, base), _catalogue(spark, base))
+
+
+def intersection_sensor_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Silences of more than 30 seconds between consecutive readings of an intersection."""
+    return rp.intersection_sensor_gaps(tables.intersection_readings(spark, base))
