@@ -15,7 +15,3 @@ SQL_DIR = Path(__file__).with_name("sql")
 def reference_sql(name: str) -> str:
     """The reference SQL of the job computing ``name``."""
     return (SQL_DIR / f"{name}.sql").read_text()
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
