@@ -44,7 +44,6 @@ def exact_sum(col: Column) -> Column:
     return F.try_sum(exact(col))
 
 
-
 def micro_ratio_double(micro_sum: Column, den: Column) -> Column:
     """A micro-unit sum divided by ``den``, as the double nearest each step."""
     return (micro_sum.cast("double") / F.lit(float(MICRO))) / den.cast("double")
