@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named job and write its result."""
     parser = argparse.ArgumentParser(prog="jamwatch", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job as <module>.<function> in jamwatch.plans, e.g. segment_jobs.segment_warnings")
     parser.add_argument("base", help="folder holding the landed <table>.parquet tables")

@@ -65,6 +65,7 @@ def is_segment_reading(parsed: Column) -> Column:
 
 
 def intersection_fields(parsed: Column) -> dict[str, Column]:
+    """Typed intersection-reading fields of a parsed message (null when absent or mistyped)."""
     return {name: parsed[name] for name in INTERSECTION_KEYS}
 
 

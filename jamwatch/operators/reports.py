@@ -76,6 +76,7 @@ def rank_top(counts: DataFrame, key: str, by: str, n: int) -> DataFrame:
 
 
 def top_congested_segments(warnings: DataFrame, n: int = 10) -> DataFrame:
+    """The n segments with the most warning windows (ties to the smaller id), with severe counts."""
     counts = warnings.groupBy("segmentId").agg(
         F.count(F.lit(1)).alias("warningWindows"),
         F.count_if(F.col("level") == F.lit(SEVERE)).alias("severeWindows"),
@@ -314,10 +315,12 @@ def keep_first_arrival(rows: DataFrame, payload: tuple[str, ...]) -> DataFrame:
 
 
 def dedupe_segment_readings(readings: DataFrame) -> DataFrame:
+    """Segment readings without landing copies and producer retries, first arrival kept."""
     return keep_first_arrival(readings, SEGMENT_PAYLOAD)
 
 
 def dedupe_intersection_readings(readings: DataFrame) -> DataFrame:
+    """Intersection readings without landing copies and retries, first arrival kept."""
     return keep_first_arrival(readings, INTERSECTION_PAYLOAD)
 
 
@@ -355,6 +358,7 @@ def intersection_daily_summary(readings: DataFrame, windows: WindowSpec = DEFAUL
 
 
 def top_warning_intersections(warnings: DataFrame, n: int = 10) -> DataFrame:
+    """The n intersections with the most warning windows, with their lowest window speed."""
     counts = warnings.groupBy("intersectionId").agg(
         F.count(F.lit(1)).alias("warningWindows"), F.min("avgSpeed").alias("minSpeed")
     )

@@ -124,6 +124,7 @@ def minute_counts(valid: DataFrame) -> DataFrame:
 
 
 def warning_trend(valid: DataFrame) -> DataFrame:
+    """Severe and risky counts for every minute of window end that had a valid warning."""
     return minute_counts(valid)
 
 
@@ -133,6 +134,7 @@ def recent_warning_trend(trend: DataFrame, n: int = 10) -> DataFrame:
 
 
 def warnings_by_grade_level(valid: DataFrame) -> DataFrame:
+    """Valid warnings per grade and level as given (null is its own group), with distinct segments."""
     return valid.groupBy("grade", "level").agg(
         F.count(F.lit(1)).alias("warnings"), F.countDistinct("segmentId").alias("segments")
     )

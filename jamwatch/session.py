@@ -18,6 +18,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
+    """Settings for development and test sessions: AQE with skew joins, UTC, no UI."""
     return {
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",

@@ -17,6 +17,7 @@ WARNING_HISTORY = "warning_history"
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of a landed table under a base folder."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -26,24 +27,30 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def segment_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Landed segment readings."""
     return read_table(spark, base, SEGMENT_READINGS)
 
 
 def intersection_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Landed intersection readings."""
     return read_table(spark, base, INTERSECTION_READINGS)
 
 
 def road_segments(spark: SparkSession, base: str) -> DataFrame:
+    """The segment catalogue."""
     return read_table(spark, base, ROAD_SEGMENTS)
 
 
 def raw_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The raw reading topic, one row per message."""
     return read_table(spark, base, RAW_MESSAGES)
 
 
 def warning_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The warning topic, one row per message."""
     return read_table(spark, base, WARNING_MESSAGES)
 
 
 def warning_history(spark: SparkSession, base: str) -> DataFrame:
+    """Warnings already stored by the consumer."""
     return read_table(spark, base, WARNING_HISTORY)
