@@ -96,13 +96,17 @@ def curve_shards(
     their ids within ``SPREAD`` hashed sub-groups, repeated ids in any order.
     Nulls count as the lowest step and an empty table stays empty.
     """
-    steps = quantise(rows.select("*", *(F.col(d).alias(f"_step_{d}") for d in dimensions)),
-                     [f"_step_{d}" for d in dimensions], bits)
-    placed = stored(
-        steps.withColumn("curve", hilbert_index([F.col(f"_step_{d}") for d in dimensions], bits))
+    names = [f"_step_{name}" for name in dimensions]
+    steps = stored(
+        quantise(rows.select("*", *(F.col(d).alias(n) for d, n in zip(dimensions, names))), names, bits),
+        "curve-steps",
+    )
+    # The curve is computed once for each cell: at most 2**(bits * dimensions) rows, whatever the input.
+    cells = steps.select(names).distinct().withColumn("curve", hilbert_index([F.col(n) for n in names], bits))
+    placed = (
+        steps.join(F.broadcast(cells), names)
+        .drop(*names)
         .withColumn("_part", F.pmod(F.xxhash64(id_col), F.lit(SPREAD)))
-        .drop(*(f"_step_{d}" for d in dimensions)),
-        "curve-positions",
     )
     # Both tables are bounded by the number of curve cells, whatever the number of rows.
     parts = placed.groupBy("curve", "_part").agg(F.count("*").alias("_n"))
