@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from jamwatch.llm.decontamination import contamination
 from jamwatch.llm.exact_dedup import exact_duplicates
+from jamwatch.llm.packing import pack_documents
 from jamwatch.llm.secrets import secret_report
 from jamwatch.llm.sharding import document_shards
 
@@ -26,3 +30,13 @@ def shard_documents(spark: SparkSession, base: str) -> DataFrame:
 def dedupe_texts(spark: SparkSession, base: str) -> DataFrame:
     """Every document's group of equal texts and whether it stays."""
     return exact_duplicates(documents(spark, base))
+
+
+def check_benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's words that repeat a benchmark item, and whether it is contaminated."""
+    return contamination(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
+
+
+def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's token pieces packed into sequences of 2048 tokens."""
+    return pack_documents(documents(spark, base), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", 2048)
