@@ -39,4 +39,4 @@ def check_benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document's token pieces packed into sequences of 2048 tokens."""
-    return pack_documents(documents(spark, base), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", 2048)
+    return pack_documents(documents(spark, base), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", 2048)

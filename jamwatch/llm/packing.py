@@ -11,50 +11,34 @@ most as many numbers as a sequence has tokens.
 
 from __future__ import annotations
 
+import base64
 import bisect
 import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamwatch.llm.columns import stored
 
-#: How byte-level BPE vocabularies split a text before merging; merges never cross these parts.
+#: How a byte-level BPE vocabulary of this kind splits a text before merging.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Parts whose ids a task remembers.
-REMEMBERED = 300_000
 #: Groups in which the pieces of one length are ranked.
 SPREAD = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their token ids, as little-endian unsigned 32-bit integers.
+def token_encoder(ranks: bytes) -> Callable[[str], bytes]:
+    """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
-    Words repeat, so the ids of every part of a text are remembered.
+    ``ranks`` is the content of a rank file: a token in base64 and its id on each line.
     """
-    import numpy as np
-    import regex
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their names are ordinary text in a document
-    split = regex.compile(PARTS).findall
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        parts = [split(text) for text in texts]
-        new = list(set().union(*parts) - known.keys())
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set().union(*parts))
-        for part, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[part] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, own)) for own in parts]
-
-    return encode
+    known = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
+    encoding = tiktoken.Encoding("byte-level", pat_str=PARTS, mergeable_ranks=known, special_tokens={})
+    return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 def cut(ids: bytes, capacity: int) -> Iterator[tuple[int, bytes]]:
@@ -67,19 +51,19 @@ def cut(ids: bytes, capacity: int) -> Iterator[tuple[int, bytes]]:
         start, end = end, end + capacity
 
 
-def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(documents: DataFrame, ranks: bytes, capacity: int, end_id: int = 0) -> DataFrame:
     """The pieces of every document's ids, followed by ``end_id``, with a checksum of the ids."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_encoder(tokenizer_json)
+        encode = token_encoder(ranks)
         closing = end_id.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 ids, texts = (column.to_pylist() for column in batch.slice(at, 256).columns)
                 rows = [
                     (doc_id, number, start, len(own) // 4, zlib.crc32(own))
-                    for doc_id, encoded in zip(ids, encode(texts))
-                    for number, (start, own) in enumerate(cut(encoded + closing, capacity))
+                    for doc_id, text in zip(ids, texts)
+                    for number, (start, own) in enumerate(cut(encode(text) + closing, capacity))
                 ]
                 names = ("doc_id", "piece", "start", "length", "ids_crc32")
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
@@ -163,12 +147,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks_path: str, capacity: int = 2048) -> DataFrame:
     """Every document's pieces and their places in sequences of ``capacity`` tokens.
 
-    ``tokenizer_path`` is a byte-level BPE vocabulary in JSON, read on the
-    driver.  Null and empty texts take one place, the end mark's.
+    ``ranks_path`` is a byte-level BPE rank file, read on the driver.  Null and empty texts take one place, the end mark's.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
+    with open(ranks_path, "rb") as file:
         pieces = token_pieces(documents, file.read(), capacity)
     return pack(stored(pieces, "token-pieces"), capacity)
