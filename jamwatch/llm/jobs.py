@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamwatch.llm.decontamination import contamination
 from jamwatch.llm.exact_dedup import exact_duplicates
+from jamwatch.llm.ngram_join import similar_documents
 from jamwatch.llm.packing import pack_documents
 from jamwatch.llm.secrets import secret_report
 from jamwatch.llm.sharding import document_shards
@@ -40,3 +41,8 @@ def check_benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document's token pieces packed into sequences of 2048 tokens."""
     return pack_documents(documents(spark, base), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", 2048)
+
+
+def link_near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's group of near copies: 90 percent of their word 3-grams in common."""
+    return similar_documents(documents(spark, base), size=3, percent=90).withColumnRenamed("n_grams", "n_shingles")
