@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamwatch.llm.decontamination import contamination
 from jamwatch.llm.exact_dedup import exact_duplicates
+from jamwatch.llm.language_id import language_report
+from jamwatch.llm.line_dedup import drop_repeated_lines
 from jamwatch.llm.ngram_join import similar_documents
 from jamwatch.llm.packing import pack_documents
 from jamwatch.llm.secrets import secret_report
 from jamwatch.llm.sharding import document_shards
+from jamwatch.llm.toxicity import toxicity_report
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -46,3 +49,18 @@ def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Every document's group of near copies: 90 percent of their word 3-grams in common."""
     return similar_documents(documents(spark, base), size=3, percent=90).withColumnRenamed("n_grams", "n_shingles")
+
+
+def remove_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that an earlier one already has."""
+    return drop_repeated_lines(documents(spark, base))
+
+
+def identify_document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's predicted language."""
+    return language_report(documents(spark, base))
+
+
+def score_document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's toxicity score."""
+    return toxicity_report(documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
