@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamwatch.session import new_run_folder
@@ -31,3 +31,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one operator, removed together once its result is stored."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.label = spark, label
+        self.path = new_run_folder(spark, f"{label}-work")
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """As :func:`stored`, until :meth:`finish`."""
+        df.write.parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Store ``result`` and remove the tables that led to it."""
+        kept = stored(result, self.label)
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return kept

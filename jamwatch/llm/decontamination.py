@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamwatch.llm.columns import lower_ascii, stored
+from jamwatch.llm.columns import Workspace, lower_ascii
 
 WINDOW_WORDS = 13
 #: Largest number of windows sent to the executors at once; more are matched in blocks of this size.
@@ -96,8 +96,9 @@ def contamination(
     words match nothing; those without an id count as hits but are not listed.
     An empty benchmark leaves every document clean.
     """
-    texts = stored(documents.select("doc_id", words(F.col("text")).alias("words")), "document-words")
-    windows = stored(item_windows(benchmark, size), "benchmark-windows")
+    work = Workspace(documents.sparkSession, "contamination")
+    texts = work.store(documents.select("doc_id", words(F.col("text")).alias("words")), "document-words")
+    windows = work.store(item_windows(benchmark, size), "benchmark-windows")
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
     block = F.pmod(F.xxhash64("window"), F.lit(blocks))
     matches = reduce(
@@ -111,7 +112,7 @@ def contamination(
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     items = F.coalesce("items", F.array().cast("array<string>"))
     n_words = F.col("n_words")
-    return (
+    return work.finish(
         texts.select("doc_id", F.size("words").cast("long").alias("n_words"))
         .join(hits, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
         .select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamwatch.llm.columns import stored
+from jamwatch.llm.columns import Workspace
 from jamwatch.operators.joins import sized_broadcast
 
 #: Shorter lines stay: headings, list items and brackets repeat for good reason.
@@ -50,13 +50,13 @@ def letter_parity(line: Column) -> Column:
     )
 
 
-def near_repeats(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+def near_repeats(lines: DataFrame, work: Workspace, edits: int = EDITS) -> DataFrame:
     """Ids of the lines that are within ``edits`` edits of an earlier one.
 
     ``lines`` has distinct texts: ``line_id``, ``line`` and ``place``, which orders them.
     """
     group = Window.partitionBy("key")
-    meeting = stored(
+    meeting = work.store(
         lines.select("line_id", F.inline(segment_keys(F.col("line"), edits)))
         .select(
             "*", F.min("line_id").over(group).alias("low"), F.max("line_id").over(group).alias("high"),
@@ -66,7 +66,7 @@ def near_repeats(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         "line-segments",
     )
     ids = meeting.select("line_id").distinct()
-    texts = stored(
+    texts = work.store(
         lines.join(sized_broadcast(ids), "line_id", "left_semi").withColumn("parity", letter_parity(F.col("line"))),
         "line-candidates",
     )
@@ -96,6 +96,7 @@ def drop_repeated_lines(
     stay; rows that repeat an id lose the same lines.  An existing column
     ``dropped_lines`` is replaced.
     """
+    work = Workspace(documents.sparkSession, "repeated-lines")
     rows = documents.drop("dropped_lines")
     lines = F.split(F.col(text_col), "\n", -1)
     places = (
@@ -103,19 +104,19 @@ def drop_repeated_lines(
         .where(F.char_length("line") >= least)
         .select(F.xxhash64("line").alias("line_id"), F.struct("_id", "at").alias("place"))
     )
-    places = stored(places, "line-places")
+    places = work.store(places, "line-places")
     firsts = places.groupBy("line_id").agg(F.min("place").alias("place"))
-    fresh = stored(firsts, "line-firsts")
+    fresh = work.store(firsts, "line-firsts")
     # Only first occurrences are compared, each in the document that holds it.
     own = fresh.groupBy(F.col("place._id").alias("_id")).agg(F.collect_set("place.at").alias("fresh"))
     held = rows.select(F.col(id_col).alias("_id"), lines.alias("lines")).join(own, "_id")
     distinct_lines = held.select("_id", F.explode("fresh").alias("at"), F.get("lines", F.col("at")).alias("line")).select(
         F.xxhash64("line").alias("line_id"), "line", F.struct("_id", "at").alias("place")
     )
-    near = near_repeats(stored(distinct_lines, "distinct-lines"), edits)
+    near = near_repeats(work.store(distinct_lines, "distinct-lines"), work, edits)
 
     kept = fresh.join(near, "line_id", "left_anti").select("place", F.lit(True).alias("kept"))
-    dropped = (
+    dropped = work.finish(
         places.join(kept, "place", "left").where("kept is null")
         .groupBy(F.col("place._id").alias("_id")).agg(F.collect_set("place.at").alias("_dropped"))
     )

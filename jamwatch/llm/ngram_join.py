@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamwatch.llm.columns import stored
+from jamwatch.llm.columns import Workspace
 from jamwatch.llm.components import connected_components
 from jamwatch.llm.word_hashes import WordHasher, mix, ngram_sets
 from jamwatch.operators.joins import sized_broadcast
@@ -145,14 +145,14 @@ def link_block(block: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
 
-def comparison_blocks(members: DataFrame, percent: int) -> DataFrame:
+def comparison_blocks(members: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """``doc_id`` with every block (group, i, j) in which it is compared.
 
     ``members`` has ``doc_id``, ``n_grams`` and ``group``.  A group is cut by
     set size into sides; each pair of sides whose sizes allow a link is a block.
     """
     weight = F.sum(F.greatest("n_grams", F.lit(LEAST_GRAMS))).over(Window.partitionBy("group").orderBy("n_grams", "doc_id"))
-    sided = stored(members.withColumn("side", F.floor((weight - 1) / SIDE_GRAMS)), "group-sides")
+    sided = work.store(members.withColumn("side", F.floor((weight - 1) / SIDE_GRAMS)), "group-sides")
     sides = sided.groupBy("group", "side").agg(F.min("n_grams").alias("least"), F.max("n_grams").alias("most"))
     blocks = (
         sides.select("group", F.col("side").alias("i"), "most")
@@ -176,11 +176,14 @@ def similar_documents(
     returned.  An empty table gives an empty result; other columns are ignored.
     """
     texts = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    table = stored(fragment_table(texts, size, percent), "ngram-fragments")
+    work = Workspace(documents.sparkSession, "similar-documents")
+    table = work.store(fragment_table(texts, size, percent), "ngram-fragments")
     # Equal sets are one class, which its smallest id stands for.
     filled = table.where("n_grams > 0")
     classes = filled.groupBy("n_grams", "whole").agg(F.min("doc_id").alias("first_id"))
-    firsts = filled.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    others = filled.select("doc_id", "n_grams", "whole").join(classes, ["n_grams", "whole"]).where("doc_id != first_id")
+    others = sized_broadcast(work.store(others.drop("first_id"), "equal-sets"))
+    firsts = filled.join(others, ["doc_id", "n_grams", "whole"], "left_anti")
 
     same = Window.partitionBy("key")
     meeting = (
@@ -189,10 +192,11 @@ def similar_documents(
         .where("doc_id != hub").distinct()
     )
     groups = connected_components(meeting).toDF("doc_id", "group")
-    members = stored(groups.join(filled.select("doc_id", "n_grams"), "doc_id").distinct(), "ngram-candidates")
+    members = work.store(groups.join(filled.select("doc_id", "n_grams"), "doc_id").distinct(), "ngram-candidates")
     grams = gram_table(texts.join(sized_broadcast(members.select("doc_id")), "doc_id", "left_semi"), size)
+    blocks = work.store(comparison_blocks(members, percent, work), "comparison-blocks")
     links = (
-        grams.join(comparison_blocks(members, percent), "doc_id")
+        grams.join(sized_broadcast(blocks), "doc_id")
         .groupBy("group", "i", "j")
         .applyInArrow(lambda block: link_block(block, percent), "a long, b long")
     )
@@ -200,6 +204,6 @@ def similar_documents(
     joined = classes.join(linked, "first_id", "left").select(
         "n_grams", "whole", F.coalesce("linked_id", "first_id").alias("component_id")
     )
-    return table.join(joined, ["n_grams", "whole"], "left").select(
+    return work.finish(table.join(joined, ["n_grams", "whole"], "left").select(
         "doc_id", "n_grams", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    ))
