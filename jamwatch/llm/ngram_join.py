@@ -24,8 +24,8 @@ from jamwatch.llm.components import connected_components
 from jamwatch.llm.word_hashes import WordHasher, mix, ngram_sets
 from jamwatch.operators.joins import sized_broadcast
 
-#: N-grams in one side of a block; a document counts as LEAST_GRAMS at least, so a side holds 500 at most.
-SIDE_GRAMS, LEAST_GRAMS = 200_000, 400
+#: N-grams in one side of a block; a document counts as LEAST_GRAMS at least, so a side holds 1000 at most.
+SIDE_GRAMS, LEAST_GRAMS = 800_000, 800
 #: Distinct n-grams in a fragment of a block.
 FRAGMENT_GRAMS = 4096
 
