@@ -1,12 +1,12 @@
 """Numeric expressions: finiteness, exact sums and output rounding.
 
 Window means and totals are compared with thresholds on *exact* sums.  Each
-reading's double is quantized once to an integer count of micro-units
-(``floor(x * 1e6 + 0.5)``; 59.79 becomes exactly 59790000), summed as a long
+reading's double with at most six decimals is turned into an integer count of
+micro-units (59.79 becomes exactly 59790000), summed as a long
 without rounding error, and only turned back into a double for output.  Per
-window, comparisons run on those integers as DECIMALs.  A value too large to
-quantize, or a sum that overflows, marks its window as inexact, and that
-window falls back to plain double arithmetic instead of failing the job.
+window, comparisons run on those integers as DECIMALs.  A value that is too
+large or has more decimals, or a sum that overflows, marks its window as
+inexact; that window is graded on the unrounded doubles.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ _QUANTIZE_LIMIT = 1e9
 
 
 def exact(col: Column) -> Column:
-    """The value in integer micro-units (a long), or null when it is too large."""
-    return F.when(F.abs(col) < F.lit(_QUANTIZE_LIMIT), F.floor(col * F.lit(float(MICRO)) + F.lit(0.5)))
+    """The value in integer micro-units (a long), or null when those do not give back the same value."""
+    micro = F.floor(col * F.lit(float(MICRO)) + F.lit(0.5))
+    return F.when((F.abs(col) < F.lit(_QUANTIZE_LIMIT)) & (micro / F.lit(float(MICRO)) == col), micro)
 
 
 def exact_sum(col: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000 - MS_PER_DAY
 US_PER_HOUR = 3_600_000_000
 US_PER_DAY = 86_400_000_000
 
@@ -22,8 +23,8 @@ def floor_to(ms: Column, step_ms: int) -> Column:
 
 
 def utc_date_of_ms(ms: Column) -> Column:
-    """UTC calendar date of an epoch-ms value."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-ms value; null beyond the calendar's range."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).try_cast("int"))
 
 
 def utc_hour_of_ms(ms: Column) -> Column:
@@ -58,5 +59,8 @@ def truncate_ts_to_hour(ts: Column) -> Column:
 
 
 def ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds as a TIMESTAMP (an instant) for event-time windows."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds as a TIMESTAMP (an instant) for event-time windows.
+
+    Null for times that a TIMESTAMP cannot hold, such as those of a clock in nanoseconds.
+    """
+    return F.when(F.abs(ms) < F.lit(MAX_TIMESTAMP_MS), F.timestamp_millis(ms))

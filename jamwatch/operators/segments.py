@@ -97,7 +97,7 @@ def finish_window_stats(
         *extra,
         "segmentId",
         "windowStart",
-        (F.col("windowStart") + F.lit(windows.window_ms)).alias("windowEnd"),
+        F.try_add("windowStart", F.lit(windows.window_ms)).alias("windowEnd"),
         F.col("_first.grade").alias("grade"),
         F.when(inexact, F.col("speedSumD") / F.col("readings"))
         .otherwise(micro_ratio_double(F.col("speedSum"), F.col("readings")))

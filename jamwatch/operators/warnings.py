@@ -169,7 +169,7 @@ def warning_delivery_latency(valid: DataFrame) -> DataFrame:
 def redelivered_warnings(messages: DataFrame) -> DataFrame:
     """Message texts delivered more than once (exact text), with copy count and offsets."""
     return (
-        messages.filter(F.col("value").isNotNull() & (F.trim("value") != F.lit("")))
+        messages.filter(F.regexp_like("value", F.lit(r"\S")))
         .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
