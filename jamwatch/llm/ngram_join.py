@@ -43,7 +43,8 @@ def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
     A similar set differs from this one in ``differ`` n-grams at most, hence in
     as many fragments.  So one of the first ``differ`` + 1 filled fragments of
-    each is common to both.  Fragments are cut by the size class, so a set also
+    each is common to both, in any order that both follow; the fullest come
+    first, as they are the least likely to be equal by chance.  Fragments are cut by the size class, so a set also
     takes part in the class of the largest set that may be similar.
     """
     keys = []
@@ -54,7 +55,8 @@ def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         content = np.add.reduceat(mix(grams), starts)
         salt = np.uint64(number << 32)
-        keys.append(mix(content + mix(place[starts] + salt))[:differ + 1])
+        fullest = np.argsort(-np.diff(starts, append=len(grams)), kind="stable")[:differ + 1]
+        keys.append(mix(content + mix(place[starts] + salt))[fullest])
         if len(starts) <= differ:  # too few filled fragments: empty ones count as well
             filled = np.zeros(count, np.uint64)
             filled[place[starts].astype(np.int64)] = content
