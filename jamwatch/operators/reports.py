@@ -8,16 +8,19 @@ lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamwatch.config import DEFAULT_WINDOWS, WindowSpec
 from jamwatch.functions.numeric import is_finite, micro_ratio_double
-from jamwatch.functions.timefmt import MS_PER_HOUR, MS_PER_MINUTE, floor_to, utc_date_of_ms, utc_hour_of_ms
+from jamwatch.functions.timefmt import MS_PER_HOUR, floor_to, utc_date_of_ms, utc_hour_of_ms
 from jamwatch.operators import intersections as ix
 from jamwatch.operators.joins import sized_broadcast
 from jamwatch.operators.segments import NORMAL, RISKY, SEVERE, valid_reading
 
+#: Readings are put in arrival order within ranges of this many microseconds.
+ARRIVAL_RANGE_US = 10_000_000
+
 # --- graded segment windows -------------------------------------------------------
 
 
@@ -141,46 +144,38 @@ def reading_quality_report(readings: DataFrame) -> DataFrame:
 def overreported_windows(readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """Segment windows with more valid rows than seconds (extra or repeated readings)."""
     per_second_cap = windows.window_ms // 1000
+    key = ["segmentId", "windowStart"]
+    placed = readings.filter(valid_reading()).select(
+        "segmentId", floor_to(F.col("timestamp"), windows.window_ms).alias("windowStart"), "seq", "timestamp"
+    )
+    # Distinct values are only counted in the few windows that have too many rows.
+    busy = placed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > per_second_cap).select(*key)
     return (
-        readings.filter(valid_reading())
-        .withColumn("windowStart", floor_to(F.col("timestamp"), windows.window_ms))
-        .groupBy("segmentId", "windowStart")
+        placed.join(sized_broadcast(busy), key, "left_semi")
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.countDistinct("seq").alias("distinctSeq"),
             F.countDistinct("timestamp").alias("distinctTimestamps"),
         )
-        .filter(F.col("readings") > per_second_cap)
     )
 
 
-def feed_gaps(rows: DataFrame, key_col: str, min_gap_ms: int = 30_000, bucket_ms: int = MS_PER_MINUTE) -> DataFrame:
-    """Consecutive distinct timestamps of one sensor more than ``min_gap_ms`` apart.
+def feed_gaps(rows: DataFrame, key_col: str, min_gap_ms: int = 30_000) -> DataFrame:
+    """Consecutive timestamps of one sensor more than ``min_gap_ms`` apart.
 
-    ``rows`` holds valid readings with ``key_col`` and ``timestamp``.  Distinct
-    timestamps (copies collapse map-side) are split into (sensor, minute)
-    buckets, so a bucket holds at most 60,000 millisecond values however hot
-    the sensor is.  Inside a bucket a lag finds the predecessor; the first
-    timestamp of a bucket takes the last one of the sensor's previous
-    non-empty bucket from a small per-bucket table.
+    ``rows`` holds valid readings with ``key_col`` and ``timestamp``.  Time is
+    cut into pieces of ``min_gap_ms``; no gap fits inside one, so the first and
+    last timestamp of each piece, found before the shuffle, are enough.
     """
-    ts = rows.select(key_col, "timestamp").distinct().withColumn("_bucket", floor_to(F.col("timestamp"), bucket_ms))
-    inner_w = Window.partitionBy(key_col, "_bucket").orderBy("timestamp")
-    bounds = ts.groupBy(key_col, "_bucket").agg(F.max("timestamp").alias("_last"))
-    prev_last = bounds.select(
-        key_col,
-        "_bucket",
-        F.lag("_last").over(Window.partitionBy(key_col).orderBy("_bucket")).alias("_prevBucketLast"),
-    )
-    with_prev = ts.withColumn("_prevInBucket", F.lag("timestamp").over(inner_w)).join(
-        prev_last, [key_col, "_bucket"], "inner"
+    pieces = rows.groupBy(key_col, floor_to(F.col("timestamp"), min_gap_ms).alias("_piece")).agg(
+        F.min("timestamp").alias("gapEnd"), F.max("timestamp").alias("_last")
     )
-    prev = F.coalesce(F.col("_prevInBucket"), F.col("_prevBucketLast"))
-    return with_prev.filter(prev.isNotNull() & (F.col("timestamp") - prev > F.lit(min_gap_ms))).select(
-        key_col,
-        prev.alias("gapStart"),
-        F.col("timestamp").alias("gapEnd"),
-        (F.col("timestamp") - prev).alias("gapMs"),
+    previous = F.lag("_last").over(Window.partitionBy(key_col).orderBy("_piece"))
+    return (
+        pieces.select(key_col, previous.alias("gapStart"), "gapEnd")
+        .withColumn("gapMs", F.col("gapEnd") - F.col("gapStart"))
+        .filter(F.col("gapMs") > min_gap_ms)
     )
 
 
@@ -194,41 +189,19 @@ def intersection_sensor_gaps(readings: DataFrame, min_gap_ms: int = 30_000) -> D
     return feed_gaps(readings.filter(ix.valid_intersection_reading()), "intersectionId", min_gap_ms)
 
 
-def arrival_ranges(rows: DataFrame, order_col: str, parts: int) -> Column:
-    """A range number (0..parts-1) that grows with ``order_col``.
-
-    Boundaries are approximate quantiles of the arrival time (one small job,
-    ``parts - 1`` numbers on the driver), so ranges hold similar row counts
-    and the number is a pure function of the row.
-    """
-    key = F.unix_micros(F.col(order_col))
-    fractions = [i / parts for i in range(1, parts)]
-    if not fractions:
-        return F.lit(0)
-    bounds = rows.select(F.percentile_approx(key, fractions, 10_000).alias("b")).first()["b"] or []
-    bound_arr = F.array(*[F.lit(int(b)) for b in bounds]) if bounds else F.array().cast("array<bigint>")
-    return F.size(F.filter(bound_arr, lambda b: b < key))
-
-
-def late_readings(
-    rows: DataFrame, key_col: str, windows: WindowSpec = DEFAULT_WINDOWS, partitions: int | None = None
-) -> DataFrame:
+def late_readings(rows: DataFrame, key_col: str, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """Readings (one per seq) that arrived after their window closed.
 
     ``rows`` holds valid readings with ``seq``, ``key_col``, ``timestamp`` and
     ``receivedAt``.  In arrival order (receivedAt, seq), a reading's watermark
     is the largest event time among earlier readings minus the watermark
-    delay.  Readings are cut into arrival ranges of similar size; a
-    running-maximum window runs inside each range, and a broadcast prefix table
-    of one row per range adds the maximum of all earlier ranges.  No step sees
-    more than one range.
+    delay.  A running-maximum window runs inside each range of
+    ``ARRIVAL_RANGE_US``, and a prefix table of one row per range adds the
+    maximum of all earlier ranges.  Readings without an arrival time come first.
     """
-    spark = rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     once = rows.select("seq", key_col, "timestamp", "receivedAt").dropDuplicates(["seq"])
-    # Boundaries only balance the ranges (any boundaries give the same result),
-    # so they come from the rows before de-duplication, sparing a shuffle.
-    ranged = once.withColumn("_range", arrival_ranges(rows, "receivedAt", n))
+    arrival = F.floor(F.unix_micros("receivedAt") / F.lit(ARRIVAL_RANGE_US))
+    ranged = once.withColumn("_range", F.coalesce(arrival, F.lit(-(2**63))))
     prefix = (
         ranged.groupBy("_range")
         .agg(F.max("timestamp").alias("_rangeMax"))
@@ -240,9 +213,7 @@ def late_readings(
         )
     )
     in_range = Window.partitionBy("_range").orderBy("receivedAt", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    seen = ranged.withColumn("_seenInRange", F.max("timestamp").over(in_range)).join(
-        F.broadcast(prefix), "_range", "inner"
-    )
+    seen = ranged.withColumn("_seenInRange", F.max("timestamp").over(in_range)).join(prefix, "_range", "inner")
     highest = F.greatest(F.col("_seenInRange"), F.col("_beforeRange"))
     window_end = floor_to(F.col("timestamp"), windows.window_ms) + F.lit(windows.window_ms)
     return (
@@ -260,18 +231,14 @@ def late_readings(
     )
 
 
-def late_segment_readings(
-    readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, partitions: int | None = None
-) -> DataFrame:
+def late_segment_readings(readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """Valid segment readings that arrived after their 10-second window had closed."""
-    return late_readings(readings.filter(valid_reading()), "segmentId", windows, partitions)
+    return late_readings(readings.filter(valid_reading()), "segmentId", windows)
 
 
-def late_intersection_readings(
-    readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, partitions: int | None = None
-) -> DataFrame:
+def late_intersection_readings(readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """Valid intersection readings that arrived after their 10-second window had closed."""
-    return late_readings(readings.filter(ix.valid_intersection_reading()), "intersectionId", windows, partitions)
+    return late_readings(readings.filter(ix.valid_intersection_reading()), "intersectionId", windows)
 
 
 def segment_flow_density_profile(readings: DataFrame, catalogue: DataFrame, band: float = 10.0) -> DataFrame:

@@ -157,12 +157,20 @@ def warning_delivery_latency(valid: DataFrame) -> DataFrame:
         F.timestamp_micros(F.floor(F.unix_micros("brokerTime") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)).alias("hour"),
         (ts_to_ms(F.col("brokerTime")) - F.col("windowEnd")).alias("latencyMs"),
     )
-    return lat.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("messages"),
+    # Equal latencies are counted before the shuffle; the median is where the running count reaches half.
+    known = F.when(F.col("latencyMs").isNotNull(), F.col("_n"))
+    hour = Window.partitionBy("hour")
+    running = hour.orderBy("latencyMs").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = lat.groupBy("hour", "latencyMs").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_upperHalf", F.sum(known).over(running) * 2 >= F.sum(known).over(hour)
+    )
+    total = F.sum(F.col("latencyMs").cast("decimal(19,0)") * F.col("_n").cast("decimal(18,0)"))
+    return counted.groupBy("hour").agg(
+        F.sum("_n").alias("messages"),
         F.min("latencyMs").alias("minLatencyMs"),
         F.max("latencyMs").alias("maxLatencyMs"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latencyMs)").cast("long").alias("medianLatencyMs"),
-        (F.sum(F.col("latencyMs").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1))).alias("meanLatencyMs"),
+        F.min(F.when(F.col("_upperHalf"), F.col("latencyMs"))).alias("medianLatencyMs"),
+        (total.cast("double") / F.sum("_n")).alias("meanLatencyMs"),
     )
 
 
