@@ -102,7 +102,11 @@ def curve_shards(
         "curve-steps",
     )
     # The curve is computed once for each cell: at most 2**(bits * dimensions) rows, whatever the input.
-    cells = steps.select(names).distinct().withColumn("curve", hilbert_index([F.col(n) for n in names], bits))
+    # Stored, as the optimizer would otherwise filter every row on its curve position before the distinct.
+    cells = stored(
+        steps.select(names).distinct().withColumn("curve", hilbert_index([F.col(n) for n in names], bits)),
+        "curve-cells",
+    )
     placed = (
         steps.join(F.broadcast(cells), names)
         .drop(*names)
