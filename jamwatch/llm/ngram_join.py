@@ -6,8 +6,11 @@ fragment is the same in both; equal fragments bring candidates together without
 comparing anything else.  The candidates' overlaps are then counted fragment by
 fragment and summed per pair, and pairs that reach the threshold are linked.
 
-Work on large groups of near copies stays in blocks of bounded size: a block
-returns only as many links as connect its documents, never all pairs.
+Groups of near copies are compared in blocks of bounded size, and a block returns
+only as many links as connect its documents, never all pairs.  A large group is
+first compared side by side, each with the same few pivots, which connects most
+of it at a cost in proportion to its size; only what stays apart then meets the
+other sides.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from jamwatch.operators.joins import sized_broadcast
 
 #: N-grams in one side of a block; a document counts as LEAST_GRAMS at least, so a side holds 1000 at most.
 SIDE_GRAMS, LEAST_GRAMS = 800_000, 800
+#: Members of a large group that are compared with all of it first.
+PIVOTS = 16
 #: Distinct n-grams in a fragment of a block.
 FRAGMENT_GRAMS = 4096
 
@@ -147,22 +152,73 @@ def link_block(block: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
 
-def comparison_blocks(members: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """``doc_id`` with every block (group, i, j) in which it is compared.
+def with_sides(members: DataFrame) -> DataFrame:
+    """``members`` (``doc_id``, ``group``, ``n_grams``) with ``side``, ``large`` and ``pivot``.
 
-    ``members`` has ``doc_id``, ``n_grams`` and ``group``.  A group is cut by
-    set size into sides; each pair of sides whose sizes allow a link is a block.
+    A group of more than SIDE_GRAMS n-grams is ``large`` and cut by set size and
+    hash into sides of about that many; others are one side.  About PIVOTS
+    members of each large group, chosen by hash, are pivots.
     """
-    weight = F.sum(F.greatest("n_grams", F.lit(LEAST_GRAMS))).over(Window.partitionBy("group").orderBy("n_grams", "doc_id"))
-    sided = work.store(members.withColumn("side", F.floor((weight - 1) / SIDE_GRAMS)), "group-sides")
-    sides = sided.groupBy("group", "side").agg(F.min("n_grams").alias("least"), F.max("n_grams").alias("most"))
+    weight, band = F.greatest("n_grams", F.lit(LEAST_GRAMS)), F.floor(F.log("n_grams") * 4)
+    banded = members.withColumn("band", band)
+    bands = banded.groupBy("group", "band").agg(F.sum(weight).alias("weight"), F.count("*").alias("own"))
+    large = bands.groupBy("group").agg(F.sum("weight").alias("all"), F.sum("own").alias("size")).where(F.col("all") > SIDE_GRAMS)
+    cuts = bands.join(large, "group").select("group", "band", "size", F.ceil(F.col("weight") / SIDE_GRAMS).alias("parts"))
+    return banded.join(sized_broadcast(cuts), ["group", "band"], "left").select(
+        "doc_id", "group", "n_grams", F.col("parts").isNotNull().alias("large"),
+        F.coalesce(F.col("band") * 2**32 + F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(0)).alias("side"),
+        F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(1)), "size") < PIVOTS, F.lit(False)).alias("pivot"),
+    )
+
+
+def side_blocks(sided: DataFrame) -> DataFrame:
+    """``doc_id`` with its block (group, i, j): each side is one, and has its group's pivots besides."""
+    sides = sided.where("large").select("group", "side").distinct()
+    pivots = sided.where("pivot").select("doc_id", "group").join(sides, "group")
+    every = sided.select("doc_id", "group", "side").union(pivots.select("doc_id", "group", "side")).distinct()
+    return every.select("doc_id", "group", F.col("side").alias("i"), F.col("side").alias("j"))
+
+
+def open_blocks(sided: DataFrame, linked: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Blocks for the pairs of large groups that ``linked`` (``node``, ``component``) leaves undecided.
+
+    Members of a group's largest component need no comparison with each other.
+    The rest, cut into sides (i) anew, meets every side (j) of the group whose
+    sizes allow a link.
+    """
+    large = sided.where("large").select("doc_id", "group", "n_grams", "side")
+    labelled = work.store(
+        large.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id")),
+        "group-components",
+    )
+    main = labelled.groupBy("group", "component").count().groupBy("group").agg(F.max(F.struct("count", "component")).alias("main"))
+    apart = labelled.join(sized_broadcast(main), "group").where("component != main.component")
+    apart = work.store(with_sides(apart.select("doc_id", "group", "n_grams")).withColumnRenamed("side", "i"), "apart")
+    whole = labelled.select("doc_id", "group", "n_grams", F.col("side").alias("j"))
+    limits = F.min("n_grams"), F.max("n_grams")
     blocks = (
-        sides.select("group", F.col("side").alias("i"), "most")
-        .join(sides.select("group", F.col("side").alias("j"), "least"), "group")
-        .where((F.col("i") <= F.col("j")) & (F.col("most") * 100 >= F.col("least") * percent))
-        .select("group", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("side"))
+        apart.groupBy("group", "i").agg(*limits).toDF("group", "i", "least", "most")
+        .join(whole.groupBy("group", "j").agg(*limits).toDF("group", "j", "low", "high"), "group")
+        .where((F.col("most") * 100 >= F.col("low") * percent) & (F.col("high") * 100 >= F.col("least") * percent))
+        .select("group", "i", "j")
+    )
+    blocks = sized_broadcast(work.store(blocks, "open-pairs"))
+    columns = "doc_id", "group", "i", "j"
+    return (
+        apart.join(blocks, ["group", "i"]).select(*columns)
+        .union(whole.join(blocks, ["group", "j"]).select(*columns)).distinct()
+    )
+
+
+def block_links(texts: DataFrame, blocks: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar documents of every block."""
+    inside = texts.join(sized_broadcast(blocks.select("doc_id").distinct()), "doc_id", "left_semi")
+    return (
+        gram_table(inside, size).join(sized_broadcast(blocks), "doc_id")
+        .groupBy("group", "i", "j")
+        .applyInArrow(lambda block: link_block(block, percent), "a long, b long")
     )
-    return sided.join(blocks, ["group", "side"]).select("doc_id", "group", "i", "j")
 
 
 def similar_documents(
@@ -195,14 +251,12 @@ def similar_documents(
     )
     groups = connected_components(meeting).toDF("doc_id", "group")
     members = work.store(groups.join(filled.select("doc_id", "n_grams"), "doc_id").distinct(), "ngram-candidates")
-    grams = gram_table(texts.join(sized_broadcast(members.select("doc_id")), "doc_id", "left_semi"), size)
-    blocks = work.store(comparison_blocks(members, percent, work), "comparison-blocks")
-    links = (
-        grams.join(sized_broadcast(blocks), "doc_id")
-        .groupBy("group", "i", "j")
-        .applyInArrow(lambda block: link_block(block, percent), "a long, b long")
-    )
-    linked = connected_components(links).toDF("first_id", "linked_id")
+    sided = work.store(with_sides(members), "group-sides")
+    linked = connected_components(block_links(texts, work.store(side_blocks(sided), "side-blocks"), size, percent))
+    if not sided.where("large").isEmpty():
+        rest = work.store(open_blocks(sided, linked, percent, work), "open-blocks")
+        linked = connected_components(linked.toDF("a", "b").union(block_links(texts, rest, size, percent)))
+    linked = linked.toDF("first_id", "linked_id")
     joined = classes.join(linked, "first_id", "left").select(
         "n_grams", "whole", F.coalesce("linked_id", "first_id").alias("component_id")
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jamwatch.llm import ngram_join
 from jamwatch.llm.decontamination import contamination
 from jamwatch.llm.exact_dedup import exact_duplicates, summarise
 from jamwatch.llm.fixity import audit_replicas, warc_records
@@ -53,8 +54,8 @@ def test_frequent_values_survive_the_summary():
     assert {"a", "b"} <= set(held["digest"]) and len(held["digest"]) <= 10
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (1, 50)])
-def test_similar_documents(docs, texts, no_docs, size, percent):
+def grams_and_components(texts, size, percent):
+    """Number of n-grams and smallest linked id of every text, from all pairs."""
     sets = {}
     for i, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
@@ -66,11 +67,32 @@ def test_similar_documents(docs, texts, no_docs, size, percent):
             if common and 100 * common >= percent * len(sets[a] | sets[b]) and component[a] != component[b]:
                 low, high = sorted((component[a], component[b]))
                 component = {i: low if c == high else c for i, c in component.items()}
+    return {i: (len(sets[i]), component[i]) for i in sets}
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (1, 50)])
+def test_similar_documents(docs, texts, no_docs, size, percent):
     rows = similar_documents(docs, size, percent).collect()
-    assert {r["doc_id"]: (r["n_grams"], r["component_id"]) for r in rows} == {i: (len(sets[i]), component[i]) for i in sets}
+    assert {r["doc_id"]: (r["n_grams"], r["component_id"]) for r in rows} == grams_and_components(texts, size, percent)
     assert similar_documents(no_docs, size, percent).count() == 0
 
 
+def test_large_groups_of_similar_documents(spark, monkeypatch):
+    """Chains in which only neighbours are similar, compared in sides of a few documents."""
+    monkeypatch.setattr(ngram_join, "SIDE_GRAMS", 500)
+    monkeypatch.setattr(ngram_join, "LEAST_GRAMS", 1)
+    monkeypatch.setattr(ngram_join, "PIVOTS", 2)
+    words, texts = [f"w{i}" for i in range(100)], []
+    for i in range(90):  # every text changes a word of the one before, some change many
+        for k in range(12 if i % 30 == 29 else 1):
+            words[(i * 37 + k * 7) % 100] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    rows = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 80).collect()
+    expected = grams_and_components(dict(enumerate(texts)), 3, 80)
+    assert 1 < len({component for _, component in expected.values()}) < 45
+    assert {r["doc_id"]: (r["n_grams"], r["component_id"]) for r in rows} == expected
+
+
 def test_repeated_lines(docs, texts, no_docs):
     seen, expected = [], {}
     for i, text in texts.items():
