@@ -8,7 +8,7 @@ lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamwatch.config import DEFAULT_WINDOWS, WindowSpec
@@ -16,7 +16,7 @@ from jamwatch.functions.numeric import is_finite, micro_ratio_double
 from jamwatch.functions.timefmt import MS_PER_HOUR, floor_to, utc_date_of_ms, utc_hour_of_ms
 from jamwatch.operators import intersections as ix
 from jamwatch.operators.joins import sized_broadcast
-from jamwatch.operators.segments import NORMAL, RISKY, SEVERE, valid_reading
+from jamwatch.operators.segments import NORMAL, RISKY, SEVERE, congestion_levels, valid_reading
 
 #: Readings are put in arrival order within ranges of this many microseconds.
 ARRIVAL_RANGE_US = 10_000_000
@@ -189,19 +189,17 @@ def intersection_sensor_gaps(readings: DataFrame, min_gap_ms: int = 30_000) -> D
     return feed_gaps(readings.filter(ix.valid_intersection_reading()), "intersectionId", min_gap_ms)
 
 
-def late_readings(rows: DataFrame, key_col: str, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
-    """Readings (one per seq) that arrived after their window closed.
+def with_watermark(rows: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """``rows`` with the end of their window and the watermark at their arrival.
 
-    ``rows`` holds valid readings with ``seq``, ``key_col``, ``timestamp`` and
-    ``receivedAt``.  In arrival order (receivedAt, seq), a reading's watermark
-    is the largest event time among earlier readings minus the watermark
-    delay.  A running-maximum window runs inside each range of
+    In arrival order (receivedAt, seq), a reading's watermark is the largest
+    event time among earlier readings minus the watermark delay; the first has
+    none.  A running-maximum window runs inside each range of
     ``ARRIVAL_RANGE_US``, and a prefix table of one row per range adds the
     maximum of all earlier ranges.  Readings without an arrival time come first.
     """
-    once = rows.select("seq", key_col, "timestamp", "receivedAt").dropDuplicates(["seq"])
     arrival = F.floor(F.unix_micros("receivedAt") / F.lit(ARRIVAL_RANGE_US))
-    ranged = once.withColumn("_range", F.coalesce(arrival, F.lit(-(2**63))))
+    ranged = rows.withColumn("_range", F.coalesce(arrival, F.lit(-(2**63))))
     prefix = (
         ranged.groupBy("_range")
         .agg(F.max("timestamp").alias("_rangeMax"))
@@ -215,19 +213,79 @@ def late_readings(rows: DataFrame, key_col: str, windows: WindowSpec = DEFAULT_W
     in_range = Window.partitionBy("_range").orderBy("receivedAt", "seq").rowsBetween(Window.unboundedPreceding, -1)
     seen = ranged.withColumn("_seenInRange", F.max("timestamp").over(in_range)).join(prefix, "_range", "inner")
     highest = F.greatest(F.col("_seenInRange"), F.col("_beforeRange"))
-    window_end = floor_to(F.col("timestamp"), windows.window_ms) + F.lit(windows.window_ms)
     return (
         seen.withColumn("watermark", highest - F.lit(windows.watermark_ms))
-        .withColumn("windowEnd", window_end)
-        .filter(F.col("watermark").isNotNull() & (F.col("windowEnd") <= F.col("watermark")))
-        .select(
-            "seq",
-            key_col,
-            "timestamp",
-            "windowEnd",
-            "watermark",
-            (F.col("watermark") - F.col("timestamp")).alias("lateByMs"),
+        .withColumn("windowEnd", floor_to(F.col("timestamp"), windows.window_ms) + F.lit(windows.window_ms))
+        .drop("_range", "_seenInRange", "_beforeRange")
+    )
+
+
+def is_late() -> Column:
+    """Whether a reading's window had closed when it arrived, after :func:`with_watermark`."""
+    return F.coalesce(F.col("windowEnd") <= F.col("watermark"), F.lit(False))
+
+
+def late_readings(rows: DataFrame, key_col: str, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """Readings (one per seq) that arrived after their window closed.
+
+    ``rows`` holds valid readings with ``seq``, ``key_col``, ``timestamp`` and ``receivedAt``.
+    """
+    once = rows.select("seq", key_col, "timestamp", "receivedAt").dropDuplicates(["seq"])
+    return with_watermark(once, windows).filter(is_late()).select(
+        "seq", key_col, "timestamp", "windowEnd", "watermark",
+        (F.col("watermark") - F.col("timestamp")).alias("lateByMs"),
+    )
+
+
+def warning_corrections(readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """Segment windows that the live job graded otherwise than all readings would.
+
+    The live job never sees late readings.  ``change`` is ``missed`` when only
+    the full data gives a warning, ``withdrawn`` when only the live job did,
+    and ``regraded`` when both did with different levels.
+    """
+    valid = readings.filter(valid_reading())
+    live = congestion_levels(with_watermark(valid, windows).filter(~is_late()).select(readings.columns), windows)
+    key = ["segmentId", "windowStart"]
+    both = congestion_levels(valid, windows).select(
+        *key, F.col("level").alias("fullLevel"), F.col("avgSpeed").alias("fullSpeed")
+    ).join(live.select(*key, F.col("level").alias("liveLevel"), F.col("avgSpeed").alias("liveSpeed")), key, "left")
+    before = F.coalesce("liveLevel", F.lit(NORMAL))
+    change = F.when(before == NORMAL, "missed").when(F.col("fullLevel") == NORMAL, "withdrawn").otherwise("regraded")
+    return both.filter(before != F.col("fullLevel")).select(
+        *key, "liveLevel", "fullLevel", "liveSpeed", "fullSpeed", change.alias("change")
+    )
+
+
+def repair_sensor_clocks(readings: DataFrame) -> DataFrame:
+    """Every reading with its timestamp in milliseconds and the unit its sensor's clock counts in.
+
+    Of milliseconds, seconds, microseconds and nanoseconds, the unit is the one
+    that brings the timestamp closest to the arrival time, the first of them on
+    a tie.  A null timestamp has no unit; without an arrival time the timestamp
+    counts as milliseconds.  Differences are decimals, so no timestamp overflows.
+    """
+    def floored(step: int) -> Column:
+        return F.expr(f"timestamp div {step} - IF(timestamp % {step} < 0, 1, 0)")
+
+    units = {
+        "ms": F.col("timestamp"),
+        "s": F.col("timestamp").cast("decimal(20,0)") * 1000,
+        "us": floored(1000),
+        "ns": floored(1_000_000),
+    }
+    nearest = F.array_min(F.array(*(
+        F.struct(
+            F.abs(ms.cast("decimal(30,0)") - F.unix_millis("receivedAt")).alias("distance"),
+            F.lit(order).alias("order"), F.lit(unit).alias("unit"), ms.cast("decimal(30,0)").alias("ms"),
         )
+        for order, (unit, ms) in enumerate(units.items())
+    )))
+    known = F.col("timestamp").isNotNull()
+    return (
+        readings.withColumn("_nearest", F.when(known, nearest))
+        .withColumns({"timestamp": F.col("_nearest.ms").cast("long"), "clockUnit": F.col("_nearest.unit")})
+        .drop("_nearest")
     )
 
 

@@ -137,3 +137,13 @@ def segment_flow_density_profile(spark: SparkSession, base: str) -> DataFrame:
 def intersection_sensor_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Silences of more than 30 seconds between consecutive readings of an intersection."""
     return rp.intersection_sensor_gaps(tables.intersection_readings(spark, base))
+
+
+def warning_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Windows whose live warning was missed, raised wrongly or graded differently, once late readings are in."""
+    return rp.warning_corrections(_readings(spark, base))
+
+
+def repair_sensor_clocks(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed reading with its timestamp brought back to milliseconds, whatever unit its sensor's clock counts in."""
+    return rp.repair_sensor_clocks(_readings(spark, base))
