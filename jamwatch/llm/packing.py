@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import bisect
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -26,6 +27,10 @@ from jamwatch.llm.columns import stored
 
 #: How a byte-level BPE vocabulary of this kind splits a text before merging.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space as ``PARTS`` has it; Python's own also has the separators 1C to 1F.
+BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
+#: Runs of so many blanks are split off first, as the matcher of ``PARTS`` fails within a run of a million.
+LONG_BLANKS = 500_000
 #: Groups in which the pieces of one length are ranked.
 SPREAD = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -37,8 +42,21 @@ def token_encoder(ranks: bytes) -> Callable[[str], bytes]:
     ``ranks`` is the content of a rank file: a token in base64 and its id on each line.
     """
     known = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("byte-level", pat_str=PARTS, mergeable_ranks=known, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+    mixed, blank = (
+        tiktoken.Encoding("byte-level", pat_str=parts, mergeable_ranks=known, special_tokens={}) for parts in (PARTS, r"\s+")
+    )
+
+    def encode(text: str) -> bytes:
+        ids, done = [], 0
+        for run in BLANKS.finditer(text) if len(text) >= LONG_BLANKS else ():
+            start, end = run.span()
+            if end - start >= LONG_BLANKS:
+                end -= end < len(text)  # the last blank before other text is not in the run's part
+                ids += mixed.encode_ordinary(text[done:start]) + blank.encode_ordinary(text[start:end])
+                done = end
+        return np.array(ids + mixed.encode_ordinary(text[done:]), "<u4").tobytes()
+
+    return encode
 
 
 def cut(ids: bytes, capacity: int) -> Iterator[tuple[int, bytes]]:

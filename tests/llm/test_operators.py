@@ -152,6 +152,21 @@ def test_packing_round_trip(docs, texts, no_docs):
     assert pack_documents(no_docs, f"{folder}/byte_bpe_50k.tiktoken", 256).count() == 0
 
 
+def test_packing_texts_with_a_million_blanks(spark):
+    from tokenizers import Tokenizer
+
+    folder, many = os.environ["TOKENIZER_DIR"], 1_000_000
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    texts = [" " * many, "\n" * many, f"it's{' ' * many}so\x1c{chr(10) * many}\x1c 1 {' ' * many}\n."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken", 2048).collect()
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        own = [r for r in rows if r["doc_id"] == i]
+        assert sum(r["length"] for r in own) == len(ids)
+        assert all(zlib.crc32(ids[r["start"]:r["start"] + r["length"]].tobytes()) == r["ids_crc32"] for r in own)
+
+
 def test_rounds_equal_best_fit_piece_by_piece():
     pieces = sorted(np.random.default_rng(3).integers(1, 65, 500).tolist(), reverse=True)
     gaps = []
