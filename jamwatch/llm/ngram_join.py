@@ -43,6 +43,14 @@ def size_class(size: int) -> tuple[int, int]:
     return number, high - 1
 
 
+def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
+    """The class of ``size`` and all others up to that of the largest set with a similarity of ``percent``."""
+    classes = [size_class(size)]
+    while classes[-1][1] < size * 100 // percent:
+        classes.append(size_class(classes[-1][1] + 1))
+    return classes
+
+
 def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two sets with a similarity of ``percent`` or more share one.
 
@@ -50,11 +58,11 @@ def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     as many fragments.  So one of the first ``differ`` + 1 filled fragments of
     each is common to both, in any order that both follow; the fullest come
     first, as they are the least likely to be equal by chance.  Fragments are cut by the size class, so a set also
-    takes part in the class of the largest set that may be similar.
+    takes part in the classes of all larger sets that may be similar.
     """
     keys = []
     differ = len(grams) * (100 - percent) // percent
-    for number, most in {size_class(len(grams)), size_class(len(grams) * 100 // percent)}:
+    for number, most in size_classes(len(grams), percent):
         count = most * (100 - percent) * 11 // (percent * 10) + 1
         place = (grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))

@@ -77,6 +77,21 @@ def test_similar_documents(docs, texts, no_docs, size, percent):
     assert similar_documents(no_docs, size, percent).count() == 0
 
 
+def test_similar_documents_of_distant_sizes(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b c"), (3, "x")], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in similar_documents(docs, 1, 50).collect()} == {1: 1, 2: 1, 3: 3}
+
+
+@pytest.mark.parametrize("percent", [10, 34, 50, 66, 80])
+def test_similar_sets_share_a_key(percent):
+    pick = np.random.default_rng(percent)
+    for _ in range(500):
+        larger = np.unique(pick.integers(0, 2**64, pick.integers(1, 60), np.uint64))
+        smaller = np.sort(pick.permutation(larger)[:-(-len(larger) * percent // 100)])
+        keys = (set(ngram_join.fragment_keys(own, percent).tolist()) for own in (smaller, larger))
+        assert set.intersection(*keys)
+
+
 def test_large_groups_of_similar_documents(spark, monkeypatch):
     """Chains in which only neighbours are similar, compared in sides of a few documents."""
     monkeypatch.setattr(ngram_join, "SIDE_GRAMS", 500)
