@@ -115,10 +115,14 @@ def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``.  Rows are taken in the
     order of a hash of their ids; rows without text or language are left out.
+    Another hash chooses the place in the text that is learned from, as many
+    documents may open with the same header or notice.
     """
     # The hash range holds about four times the sample of the rarest language, whatever the size of the table.
     known = labelled.where("lang is not null and length(text) > 0").withColumn("_order", F.xxhash64("doc_id"))
-    pick = F.struct("_order", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    places = F.greatest(F.char_length("text") - SAMPLE_CHARS + 1, F.lit(1))
+    place = (F.pmod(F.xxhash64("doc_id", F.lit(1)), places) + 1).cast("int")
+    pick = F.struct("_order", F.substring("text", place, SAMPLE_CHARS).alias("text"))
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     share = F.create_map(*(x for lang, n in counts.items() for x in (F.lit(lang), F.lit(4 * SAMPLE_DOCUMENTS / n))))
     near = (F.pmod("_order", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000) if counts else F.lit(False)

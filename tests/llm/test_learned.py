@@ -1,7 +1,7 @@
 """Held-out accuracy of the learned operators, and their odd rows."""
 
 from jamwatch.llm import jobs
-from jamwatch.llm.language_id import identify_languages
+from jamwatch.llm.language_id import identify_languages, learn_languages
 from jamwatch.llm.toxicity import toxicity_report
 
 
@@ -11,6 +11,14 @@ def test_language_accuracy(spark, sf_small):
     assert sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.97 * len(rows)
 
 
+def test_languages_are_learned_from_behind_a_common_header(spark):
+    header, words = "this notice opens every document " * 20, {"aa": "kala meri ", "bb": "stolz wurf "}
+    rows = [(i, header + words[lang] * 1000, lang) for i, lang in enumerate(["aa", "bb"] * 20)]
+    samples = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([(1, words["aa"] * 9), (2, words["bb"] * 9)], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in identify_languages(texts, samples).collect()} == {1: "aa", 2: "bb"}
+
+
 def test_texts_without_letters_have_no_language(docs, texts, no_docs):
     rows = {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, {"aa": b"abc abc", "bb": b"xyz xyz"}).collect()}
     assert len(rows) == len(texts)
