@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from jamwatch.llm.columns import stored
 
@@ -19,19 +20,35 @@ from jamwatch.llm.columns import stored
 SPREAD = 64
 
 
-def text_order(value: Column) -> Column:
-    """A number that sorts like the first six bytes of a string; null becomes -1."""
-    digits = F.rpad(F.hex(F.substring(F.encode(value, "utf-8"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(digits, 16, 10).cast("double"), F.lit(-1.0))
+def text_cuts(df: DataFrame, name: str, steps: int) -> list[str]:
+    """The values that cut the rows of a text column, in order, into ``steps`` equally filled steps.
+
+    Whole values are compared, as many may begin alike.  The distinct ones are
+    counted in ranges of their order, so no task sees them all.
+    """
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    # Stored, as the ranges are sampled anew whenever they are computed.
+    ranged = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "text-values")
+    parts = ranged.groupBy("part").agg(F.sum("n").alias("own"))
+    starts = parts.select(
+        "part", (F.sum("own").over(Window.orderBy("part")) - F.col("own")).alias("start"),
+        F.sum("own").over(Window.partitionBy()).alias("total"),
+    )
+    end = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    passed = ranged.join(F.broadcast(starts), "part").withColumn("end", end)
+    cuts = passed.where(f"least(end * {steps} div total, {steps - 1}) > (end - n) * {steps} div total")
+    return [row["value"] for row in cuts.select("value").collect()]
 
 
 def quantise(df: DataFrame, names: Sequence[str], bits: int) -> DataFrame:
-    """Each numeric column replaced by its step, 0 to 2**bits - 1, on equally filled steps.
+    """Each numeric or text column replaced by its step, 0 to 2**bits - 1, on equally filled steps.
 
     Nulls go to step 0.  Only the 2**bits - 1 cuts of each column reach the driver.
     """
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    cuts = df.agg(*(F.percentile_approx(name, shares, 10_000).alias(name) for name in names)).first()
+    texts = [name for name in names if isinstance(df.schema[name].dataType, StringType)]
+    numbers = [F.percentile_approx(name, shares, 10_000).alias(name) for name in names if name not in texts]
+    cuts = {name: text_cuts(df, name, 2**bits) for name in texts} | (df.agg(*numbers).first().asDict() if numbers else {})
 
     def step(name: str) -> Column:
         own = sorted(set(cuts[name] or []))
@@ -91,7 +108,7 @@ def curve_shards(
 ) -> DataFrame:
     """``rows`` with ``curve`` (position on the curve), ``shard`` and ``slot`` (0, 1, ... in the shard).
 
-    ``dimensions`` are numeric columns.  Shards are consecutive runs of the
+    ``dimensions`` are numeric or text columns.  Shards are consecutive runs of the
     curve whose row counts differ by at most one; rows of one cell follow
     their ids within ``SPREAD`` hashed sub-groups, repeated ids in any order.
     Nulls count as the lowest step and an empty table stays empty.
@@ -147,10 +164,10 @@ def document_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
         "doc_id",
         (F.octet_length(bytes_) + 1).cast("long").alias("size"),
         F.crc32(bytes_).alias("text_crc32"),
-        text_order(F.col("lang")).alias("_lang"),
-        text_order(F.col("source")).alias("_source"),
+        "lang",
+        "source",
     )
-    return curve_shards(rows, ["_lang", "_source", "size"], shards).select(
+    return curve_shards(rows, ["lang", "source", "size"], shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve",
     )

@@ -18,7 +18,7 @@ from jamwatch.llm.line_dedup import drop_repeated_lines
 from jamwatch.llm.ngram_join import similar_documents
 from jamwatch.llm.packing import best_fit_rounds, pack_documents
 from jamwatch.llm.secrets import Rule, scan_versions
-from jamwatch.llm.sharding import curve_shards, hilbert_index
+from jamwatch.llm.sharding import curve_shards, document_shards, hilbert_index
 
 
 def lowered(text):
@@ -210,6 +210,13 @@ def test_hilbert_curve_visits_neighbours(spark, docs, no_docs):
     assert curve_shards(no_docs, ["doc_id"], 7).count() == 0
 
 
+def test_sources_that_begin_alike_have_shards_of_their_own(spark):
+    rows = [(i, "x", "en", f"https://site{i % 8}.example") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {(r["shard"], r["doc_id"] % 8) for r in document_shards(docs, shards=8).collect()}
+    assert len(found) == 8
+
+
 def test_secret_ledger_scans_only_what_is_new(spark, tmp_path):
     # Made-up credentials.
     rows = [("a", 1, "é token=abc token = abcdef"), ("b", 1, "é token=abc token = abcdef"), ("a", 2, None), ("c", 1, "pin 12")]
