@@ -17,9 +17,8 @@ from jamwatch.functions.timefmt import MS_PER_HOUR, floor_to, utc_date_of_ms, ut
 from jamwatch.operators import intersections as ix
 from jamwatch.operators.joins import sized_broadcast
 from jamwatch.operators.segments import NORMAL, RISKY, SEVERE, congestion_levels, valid_reading
-
-#: Readings are put in arrival order within ranges of this many microseconds.
-ARRIVAL_RANGE_US = 10_000_000
+from jamwatch.session import new_run_folder
+from jamwatch.sources.sinks import write_table
 
 # --- graded segment windows -------------------------------------------------------
 
@@ -189,17 +188,29 @@ def intersection_sensor_gaps(readings: DataFrame, min_gap_ms: int = 30_000) -> D
     return feed_gaps(readings.filter(ix.valid_intersection_reading()), "intersectionId", min_gap_ms)
 
 
+def arrival_ranges(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_range``, the number of their range in arrival order (receivedAt, seq).
+
+    There is one range per shuffle partition, cut at quantiles of both columns,
+    so rows with equal arrival times, or none, are spread as well.  The result
+    is stored, as Spark samples the quantiles anew whenever it computes them.
+    """
+    spark = rows.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(ranges, "receivedAt", "seq").withColumn("_range", F.spark_partition_id())
+    return write_table(ranged, new_run_folder(spark, "arrival-ranges"))
+
+
 def with_watermark(rows: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
     """``rows`` with the end of their window and the watermark at their arrival.
 
     In arrival order (receivedAt, seq), a reading's watermark is the largest
     event time among earlier readings minus the watermark delay; the first has
-    none.  A running-maximum window runs inside each range of
-    ``ARRIVAL_RANGE_US``, and a prefix table of one row per range adds the
-    maximum of all earlier ranges.  Readings without an arrival time come first.
+    none.  A running-maximum window runs inside each of :func:`arrival_ranges`,
+    and a prefix table of one row per range adds the maximum of all earlier
+    ranges.  Readings without an arrival time come first.
     """
-    arrival = F.floor(F.unix_micros("receivedAt") / F.lit(ARRIVAL_RANGE_US))
-    ranged = rows.withColumn("_range", F.coalesce(arrival, F.lit(-(2**63))))
+    ranged = arrival_ranges(rows)
     prefix = (
         ranged.groupBy("_range")
         .agg(F.max("timestamp").alias("_rangeMax"))

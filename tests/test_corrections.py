@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from jamwatch.operators.reports import repair_sensor_clocks, warning_corrections
+from jamwatch.operators.reports import arrival_ranges, repair_sensor_clocks, warning_corrections, with_watermark
 from jamwatch.operators.segments import congestion_levels, drop_malformed_readings
 from jamwatch.sources.tables import segment_readings
 
@@ -47,3 +47,15 @@ def test_warning_corrections(spark, sf_small):
             expected[key] = (old, level, old_speed, speed, change)
     rows = warning_corrections(readings).collect()
     assert expected and {tuple(r)[:2]: tuple(r)[2:] for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_equal_and_missing_arrival_times_are_spread_over_ranges(spark):
+    at = datetime.datetime.fromtimestamp(ARRIVED // 1000, datetime.UTC)
+    rows = [(seq, ARRIVED + seq * 7919 % 60_000, at if seq % 2 else None) for seq in range(4000)]
+    readings = spark.createDataFrame(rows, "seq long, timestamp long, receivedAt timestamp").repartition(3)
+    assert max(r["count"] for r in arrival_ranges(readings).groupBy("_range").count().collect()) < 2000
+    highest, expected = None, {}
+    for seq, stamp, _ in sorted(rows, key=lambda r: (r[2] is not None, r[0])):
+        expected[seq] = None if highest is None else highest - 5000
+        highest = stamp if highest is None else max(highest, stamp)
+    assert {r["seq"]: r["watermark"] for r in with_watermark(readings).collect()} == expected
