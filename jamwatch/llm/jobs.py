@@ -6,9 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamwatch.llm.clustering import cluster_vectors
 from jamwatch.llm.decontamination import contamination
 from jamwatch.llm.exact_dedup import exact_duplicates
+from jamwatch.llm.filter_audit import audit_document_filters
 from jamwatch.llm.language_id import language_report
+from jamwatch.llm.language_model import language_model_report
 from jamwatch.llm.line_dedup import drop_repeated_lines
 from jamwatch.llm.ngram_join import similar_documents
 from jamwatch.llm.packing import pack_documents
@@ -64,3 +67,18 @@ def identify_document_languages(spark: SparkSession, base: str) -> DataFrame:
 def score_document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Every document's toxicity score."""
     return toxicity_report(documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
+
+
+def cluster_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable embedding's cluster after ten rounds of k-means with eight centroids."""
+    return cluster_vectors(spark.read.parquet(f"{base}/embeddings.parquet"), clusters=8, rounds=10)
+
+
+def audit_filters(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove, by language, at each place of every order."""
+    return audit_document_filters(documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
+
+
+def score_document_language(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's log10 probability under a class-based bigram model of the corpus."""
+    return language_model_report(documents(spark, base))
