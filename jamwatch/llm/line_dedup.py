@@ -4,10 +4,15 @@ Two lines within ``edits`` edits share at least one of ``edits`` + 1 segments,
 shifted by no more than the edits before or after it.  Every line indexes its
 own segments and probes those of lines up to ``edits`` characters shorter, so
 only lines that meet in a segment are compared, by banded edit distance.
+
+Where many different lines share a segment, as in logs or in variants of one
+paragraph, they meet by their rarest pieces of a few letters instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +22,12 @@ from jamwatch.operators.joins import sized_broadcast
 #: Shorter lines stay: headings, list items and brackets repeat for good reason.
 LEAST_CHARS = 20
 EDITS = 2
+#: Lines that share a segment and are compared with each other; more of them need a rare piece in common.
+MOST_TOGETHER = 50
+#: Letters of the pieces in which such lines are compared.
+PIECE = 3
+#: A line with more copies than this is told apart from its first occurrence before segments are shuffled.
+MANY_COPIES = 20
 
 
 def segment_keys(line: Column, edits: int = EDITS) -> Column:
@@ -50,26 +61,98 @@ def letter_parity(line: Column) -> Column:
     )
 
 
-def near_repeats(lines: DataFrame, work: Workspace, edits: int = EDITS) -> DataFrame:
-    """Ids of the lines that are within ``edits`` edits of an earlier one.
+def common_start(one: Column, other: Column) -> Column:
+    """How many first characters two texts share, by ever smaller steps; for texts over 2**25 it may be fewer."""
+    steps = F.array(*(F.lit(1 << i) for i in range(24, -1, -1)))
+    shorter = F.least(F.char_length(one), F.char_length(other))
+
+    def further(done: Column, step: Column) -> Column:
+        same = (done + step <= shorter) & (one.substr(done + 1, step) == other.substr(done + 1, step))
+        return F.when(same, done + step).otherwise(done)
+
+    return F.aggregate(steps, F.lit(0), further)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def within_edits(one: Column, other: Column, edits: int) -> Column:
+    """Whether two texts are within ``edits`` edits.
+
+    Only what lies between their common start and end is compared by banded edit
+    distance, as Spark's takes time with the square of the length.
+    """
+
+    def rest(pair: Column) -> Column:
+        """What follows the common start, turned round."""
+        return bound(common_start(pair["one"], pair["other"]), lambda same: F.struct(*(
+            F.reverse(pair[name].substr(same + 1, F.lit(1 << 30))).alias(name) for name in ("one", "other"))))
+
+    pair = F.struct(one.alias("one"), other.alias("other"))
+    return bound(pair, lambda whole: bound(rest(whole), lambda turned: bound(
+        rest(turned), lambda middle: F.levenshtein(middle["one"], middle["other"], edits) >= 0)))
+
+
+def rare_piece_keys(texts: DataFrame, work: Workspace, edits: int = EDITS, size: int = PIECE) -> DataFrame:
+    """``line_id``, ``key`` and ``indexed``: keys of which any two lines within ``edits`` edits have one in common.
+
+    An edit changes at most ``size`` of a line's pieces of ``size`` letters,
+    counting repeated ones each.  So with all pieces in one order, similar lines
+    share one of their first ``edits`` * ``size`` + 1.  Rare pieces come first, as
+    few other lines have them.
+    """
+    letters = F.transform(F.array(F.split("line", "")), lambda own: F.arrays_zip(
+        *(F.slice(own, i + 1, F.size(own)).alias(f"letter{i}") for i in range(size))))
+    counted = work.store(
+        texts.select("line_id", F.char_length("line").alias("length"), F.explode(F.get(letters, 0)).alias("piece"))
+        .where(f"piece.letter{size - 1} is not null")
+        .groupBy("line_id", "length", F.xxhash64("piece").alias("piece")).agg(F.count("*").alias("n"))
+        .select("line_id", "length", F.explode(
+            F.transform(F.sequence(F.lit(1), "n"), lambda copy: F.xxhash64("piece", copy))).alias("piece")),
+        "line-pieces",
+    )
+    common = counted.groupBy("piece").agg(F.count("*").alias("lines"))
+    order = Window.partitionBy("line_id").orderBy("lines", "piece")
+    first = counted.join(sized_broadcast(common), "piece").withColumn("at", F.row_number().over(order)).where(
+        F.col("at") <= edits * size + 1)
+    keys = F.array(*(
+        F.struct(F.xxhash64("piece", F.col("length") - shorter).alias("key"), F.lit(shorter == 0).alias("indexed"))
+        for shorter in range(edits + 1)))
+    return work.store(first.select("line_id", F.inline(keys)), "line-piece-keys")
+
+
+def near_repeats(documents: DataFrame, firsts: DataFrame, work: Workspace, edits: int, least: int) -> DataFrame:
+    """``line_id`` and ``check`` of the lines that are within ``edits`` edits of an earlier one.
 
-    ``lines`` has distinct texts: ``line_id``, ``line`` and ``place``, which orders them.
+    ``documents`` is as :func:`document_lines` takes it; ``firsts`` has the place
+    and the number of copies of each distinct line.
     """
+    copied = firsts.where(F.col("copies") > MANY_COPIES).select("line_id", "check", F.col("place").alias("first"))
+    fresh = document_lines(documents, least).join(sized_broadcast(copied), ["line_id", "check"], "left").where(
+        "first is null or first = place")
     group = Window.partitionBy("key")
     meeting = work.store(
-        lines.select("line_id", F.inline(segment_keys(F.col("line"), edits)))
+        fresh.select("line_id", F.inline(segment_keys(F.col("line"), edits)))
         .select(
             "*", F.min("line_id").over(group).alias("low"), F.max("line_id").over(group).alias("high"),
-            F.max("indexed").over(group).alias("probed"),
+            F.max("indexed").over(group).alias("probed"), F.count("*").over(group).alias("lines"),
         )
-        .where("low < high and probed").select("key", "line_id", "indexed"),
+        .where("low < high and probed").select("key", "line_id", "indexed", "lines").distinct(),
         "line-segments",
     )
-    ids = meeting.select("line_id").distinct()
+    ids = sized_broadcast(work.store(meeting.select("line_id").distinct(), "line-candidates"))
     texts = work.store(
-        lines.join(sized_broadcast(ids), "line_id", "left_semi").withColumn("parity", letter_parity(F.col("line"))),
-        "line-candidates",
+        document_lines(documents, least).join(ids, "line_id", "left_semi")
+        .groupBy("line_id", "check").agg(F.first("line").alias("line"))
+        .join(firsts.select("line_id", "check", "place"), ["line_id", "check"])
+        .withColumn("parity", letter_parity(F.col("line"))),
+        "line-texts",
     )
+    crowded = F.col("lines") > MOST_TOGETHER
+    many = texts.join(sized_broadcast(meeting.where(crowded).select("line_id").distinct()), "line_id", "left_semi")
+    meeting = meeting.where(~crowded).select("line_id", "key", "indexed").union(rare_piece_keys(many, work, edits))
     sides = meeting.join(texts.select("line_id", "parity"), "line_id")
     probe = sides.select("key", F.col("line_id").alias("other_id"), F.col("parity").alias("other_parity"))
     close = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * edits
@@ -78,11 +161,25 @@ def near_repeats(lines: DataFrame, work: Workspace, edits: int = EDITS) -> DataF
         .select(F.least("line_id", "other_id").alias("line_id"), F.greatest("line_id", "other_id").alias("other_id"))
         .distinct()
     )
-    left = texts.select("line_id", "line", "place")
-    right = left.toDF("other_id", "other", "other_place")
-    similar = F.levenshtein("line", "other", edits) >= 0
-    later = F.when(F.col("place") > F.col("other_place"), F.col("line_id")).otherwise(F.col("other_id"))
-    return pairs.join(left, "line_id").join(right, "other_id").where(similar).select(later.alias("line_id")).distinct()
+    left = texts.select("line_id", "check", "line", "place")
+    right = left.toDF("other_id", "other_check", "other", "other_place")
+    one, other = F.struct("line_id", "check"), F.struct(F.col("other_id").alias("line_id"), F.col("other_check").alias("check"))
+    later = F.when(F.col("place") > F.col("other_place"), one).otherwise(other)
+    similar = within_edits(F.col("line"), F.col("other"), edits)
+    return pairs.join(left, "line_id").join(right, "other_id").where(similar).select(F.inline(F.array(later))).distinct()
+
+
+def document_lines(documents: DataFrame, least: int) -> DataFrame:
+    """Lines of ``least`` characters or more with their place, and 128 bits of hash in ``line_id`` and ``check``.
+
+    ``documents`` has ``_id`` and ``_text``.
+    """
+    return (
+        documents.select("_id", F.posexplode(F.split("_text", "\n", -1)).alias("at", "line"))
+        .where(F.char_length("line") >= least)
+        .select(F.xxhash64("line").alias("line_id"), F.xxhash64(F.lit(1), "line").alias("check"),
+                F.struct("_id", "at").alias("place"), "line")
+    )
 
 
 def drop_repeated_lines(
@@ -94,36 +191,32 @@ def drop_repeated_lines(
     characters or more goes if an earlier line equals it or is within ``edits``
     edits.  Other lines keep their order.  Null and empty texts, and every row,
     stay; rows that repeat an id lose the same lines.  An existing column
-    ``dropped_lines`` is replaced.
+    ``dropped_lines`` is replaced, any other column stays as it is.
     """
     work = Workspace(documents.sparkSession, "repeated-lines")
     rows = documents.drop("dropped_lines")
-    lines = F.split(F.col(text_col), "\n", -1)
-    places = (
-        rows.select(F.col(id_col).alias("_id"), F.posexplode_outer(lines).alias("at", "line"))
-        .where(F.char_length("line") >= least)
-        .select(F.xxhash64("line").alias("line_id"), F.struct("_id", "at").alias("place"))
-    )
-    places = work.store(places, "line-places")
-    firsts = places.groupBy("line_id").agg(F.min("place").alias("place"))
-    fresh = work.store(firsts, "line-firsts")
-    # Only first occurrences are compared, each in the document that holds it.
-    own = fresh.groupBy(F.col("place._id").alias("_id")).agg(F.collect_set("place.at").alias("fresh"))
-    held = rows.select(F.col(id_col).alias("_id"), lines.alias("lines")).join(own, "_id")
-    distinct_lines = held.select("_id", F.explode("fresh").alias("at"), F.get("lines", F.col("at")).alias("line")).select(
-        F.xxhash64("line").alias("line_id"), "line", F.struct("_id", "at").alias("place")
-    )
-    near = near_repeats(work.store(distinct_lines, "distinct-lines"), work, edits)
+    own = rows.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    places = work.store(document_lines(own, least).drop("line"), "line-places")
+    firsts = work.store(
+        places.groupBy("line_id", "check").agg(F.min("place").alias("place"), F.count("*").alias("copies")), "line-firsts")
+    near = near_repeats(own, firsts, work, edits, least)
 
-    kept = fresh.join(near, "line_id", "left_anti").select("place", F.lit(True).alias("kept"))
+    kept = firsts.join(near, ["line_id", "check"], "left_anti").select("place", F.lit(True).alias("kept"))
     dropped = work.finish(
         places.join(kept, "place", "left").where("kept is null")
-        .groupBy(F.col("place._id").alias("_id")).agg(F.collect_set("place.at").alias("_dropped"))
+        .groupBy(F.col("place._id").alias(id_col)).agg(F.collect_set("place.at").alias("dropped"))
     )
-    cleaned = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
-    return (
-        rows.join(dropped, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-        .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(cleaned))
-        .withColumn("dropped_lines", F.coalesce(F.array_size("_dropped"), F.lit(0)))
-        .drop("_id", "_dropped")
+    # Packed into one struct, the columns cannot clash with those of the result.
+    packed = rows.select(F.col(id_col), F.struct(*rows.columns).alias("row"))
+    text = F.col("row").getField(text_col)
+
+    def without(lines: Column) -> Column:
+        rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(rest, lambda at: F.get(lines, at)), "\n")
+
+    cleaned = F.get(F.transform(F.array(F.split(text, "\n", -1)), without), 0)
+    return packed.join(sized_broadcast(dropped), id_col, "left").select(
+        *(F.when(F.col("dropped").isNull(), text).otherwise(cleaned).alias(name) if name == text_col
+          else F.col("row").getField(name).alias(name) for name in rows.columns),
+        F.coalesce(F.array_size("dropped"), F.lit(0)).alias("dropped_lines"),
     )

@@ -31,6 +31,8 @@ PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
 #: Runs of so many blanks are split off first, as the matcher of ``PARTS`` fails within a run of a million.
 LONG_BLANKS = 500_000
+#: Marks in a text that are one token; its id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 #: Groups in which the pieces of one length are ranked.
 SPREAD = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -40,13 +42,16 @@ def token_encoder(ranks: bytes) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
     ``ranks`` is the content of a rank file: a token in base64 and its id on each line.
+    ``END_OF_TEXT`` in a text counts as that mark, not as its letters.
     """
     known = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
     mixed, blank = (
         tiktoken.Encoding("byte-level", pat_str=parts, mergeable_ranks=known, special_tokens={}) for parts in (PARTS, r"\s+")
     )
 
-    def encode(text: str) -> bytes:
+    mark = np.array([len(known)], "<u4").tobytes()
+
+    def plain(text: str) -> bytes:
         ids, done = [], 0
         for run in BLANKS.finditer(text) if len(text) >= LONG_BLANKS else ():
             start, end = run.span()
@@ -56,7 +61,7 @@ def token_encoder(ranks: bytes) -> Callable[[str], bytes]:
                 done = end
         return np.array(ids + mixed.encode_ordinary(text[done:]), "<u4").tobytes()
 
-    return encode
+    return lambda text: mark.join(map(plain, text.split(END_OF_TEXT)))
 
 
 def cut(ids: bytes, capacity: int) -> Iterator[tuple[int, bytes]]:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from jamwatch.session import new_run_folder
 
 SPANS = "array<struct<start:int,end:int>>"
+#: Matches of a text that are placed together.
+RUN = 256
 LEDGER = f"blob_id string, rule string, spans {SPANS}"
 
 
@@ -59,16 +61,23 @@ def find_spans(text: Column, rule: Rule) -> Column:
         F.transform(matches, F.char_length).alias("long"),
         F.transform(tested, F.char_length).alias("tested"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + piece["gap"]
         end = begin + piece["long"]
-        found = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        kept = F.when(piece["tested"] >= rule.least, F.concat(state["spans"], found)).otherwise(state["spans"])
+        one = F.array(F.struct(begin.alias("start"), end.alias("end")))
+        kept = F.when(piece["tested"] >= rule.least, F.concat(state["spans"], one)).otherwise(state["spans"])
         return F.struct(F.coalesce(end, begin).alias("at"), kept.alias("spans"))
 
-    found = F.aggregate(pieces, start, step, lambda state: state["spans"])
+    def run(state: Column, some: Column) -> Column:
+        own = F.aggregate(some, F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("spans")), step)
+        return F.struct(own["at"].alias("at"), F.concat(state["runs"], F.array(own["spans"])).alias("runs"))
+
+    # Spans are gathered in runs, as every added one copies the list it joins.
+    runs = F.transform(F.array(pieces), lambda every: F.transform(
+        F.sequence(F.lit(1), F.size(every), F.lit(RUN)), lambda at: F.slice(every, at, RUN)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs"))
+    found = F.flatten(F.aggregate(F.get(runs, 0), start, run, lambda state: state["runs"]))
     return F.when(F.regexp_like(text, F.lit(rule.pattern)), found).otherwise(F.array().cast(SPANS))
 
 

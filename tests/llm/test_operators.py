@@ -17,7 +17,7 @@ from jamwatch.llm.fixity import audit_replicas, warc_records
 from jamwatch.llm.line_dedup import drop_repeated_lines
 from jamwatch.llm.ngram_join import similar_documents
 from jamwatch.llm.packing import best_fit_rounds, pack_documents
-from jamwatch.llm.secrets import Rule, scan_versions
+from jamwatch.llm.secrets import Rule, scan_versions, secret_report
 from jamwatch.llm.sharding import curve_shards, document_shards, hilbert_index
 
 
@@ -125,6 +125,32 @@ def test_repeated_lines(docs, texts, no_docs):
     assert drop_repeated_lines(no_docs).count() == 0
 
 
+def test_many_similar_lines_and_clashing_columns(spark):
+    """Made-up log lines that share all their segments, in a table with columns named as the operator's own."""
+    pick = np.random.default_rng(3)
+    lines = [f"INFO request {pick.integers(10**4):04} took {pick.integers(100)} ms on the second host" for _ in range(160)]
+    rows = [(0, "\n".join(lines[:80]), 1, "x", 5), (1, "\n".join(lines[80:]), 2, "y", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, dropped string, row int")
+    near = [any(abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2 for b in lines[:i]) for i, a in enumerate(lines)]
+    found = {r["doc_id"]: r for r in drop_repeated_lines(docs).collect()}
+    assert 0 < sum(near) < 160
+    for i, (_, _, *others) in enumerate(rows):
+        own = slice(80 * i, 80 * i + 80)
+        assert found[i]["text"] == "\n".join(line for line, gone in zip(lines[own], near[own]) if not gone)
+        assert [found[i][c] for c in ("_id", "dropped", "row")] == others and found[i]["dropped_lines"] == sum(near[own])
+
+
+def test_text_with_thousands_of_secrets(spark, tmp_path):
+    # Made-up digests.
+    text = " ".join(f"{i:040x}" for i in range(3000)) + " 12 token=abcdefg"
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in secret_report(docs, str(tmp_path / "ledger")).collect()}
+    spans = [f"hex:{41 * i}:{41 * i + 40}" for i in range(3000)] + [f"assign:{41 * 3000 + 3}:{len(text)}"]
+    assert (rows[1]["n_hex"], rows[1]["n_assign"], rows[1]["n_access"], rows[1]["spans"]) == (3000, 1, 0, ",".join(spans))
+    assert rows[1]["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
+    assert rows[2]["spans"] == "" and rows[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
 def test_contamination(spark, docs, texts, no_docs):
     items = {1: " ".join(texts[5].split()[:20]), 2: "x", 3: None, 4: "", 5: texts[7], 6: texts[7]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
@@ -152,7 +178,6 @@ def test_packing_round_trip(docs, texts, no_docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken", 256).collect()
     for i, text in texts.items():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -167,12 +192,12 @@ def test_packing_round_trip(docs, texts, no_docs):
     assert pack_documents(no_docs, f"{folder}/byte_bpe_50k.tiktoken", 256).count() == 0
 
 
-def test_packing_texts_with_a_million_blanks(spark):
+def test_packing_texts_with_end_marks_and_a_million_blanks(spark):
     from tokenizers import Tokenizer
 
     folder, many = os.environ["TOKENIZER_DIR"], 1_000_000
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    texts = [" " * many, "\n" * many, f"it's{' ' * many}so\x1c{chr(10) * many}\x1c 1 {' ' * many}\n."]
+    texts = ["<|endoftext|>", "a  <|endoftext|> b<|endoftext|><|endoftext|", " " * many, "\n" * many, f"it's{' ' * many}so\x1c{chr(10) * many}\x1c 1 {' ' * many}\n."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken", 2048).collect()
     for i, text in enumerate(texts):
