@@ -1,12 +1,12 @@
 """Numeric expressions: finiteness, exact sums and output rounding.
 
-Window means and totals are compared with thresholds on *exact* sums.  Each
-reading's double with at most six decimals is turned into an integer count of
-micro-units (59.79 becomes exactly 59790000), summed as a long
-without rounding error, and only turned back into a double for output.  Per
-window, comparisons run on those integers as DECIMALs.  A value that is too
-large or has more decimals, or a sum that overflows, marks its window as
-inexact; that window is graded on the unrounded doubles.
+Window means and totals are compared with thresholds on *exact* sums of the
+decimal numbers that the readings' doubles stand for.  A value with at most six
+decimals is turned into an integer count of micro-units (59.79 becomes exactly
+59790000) and summed as a long.  The digits of any other value are summed as a
+decimal, apart for each range of ten powers of ten, so that no value is too large
+or too fine.  Comparisons run on the micro-units, and on these parts where a
+window has any.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ def is_finite(col: Column) -> Column:
     return col.isNotNull() & (F.abs(col) < F.lit(_INF))
 
 
-# Micro-units per unit, and the largest magnitude that is quantized (beyond it a
-# window is summed in doubles).
+# Micro-units per unit, and the largest magnitude counted in them: a long holds
+# the sum of nine million such values.
 MICRO = 1_000_000
-_QUANTIZE_LIMIT = 1e9
+_QUANTIZE_LIMIT = 1e6
+_DIGITS = "decimal(38,0)"
+PARTS = f"array<struct<band:int,part:{_DIGITS}>>"
 
 
 def exact(col: Column) -> Column:
@@ -41,8 +43,62 @@ def exact(col: Column) -> Column:
 
 
 def exact_sum(col: Column) -> Column:
-    """Sum of micro-units; null if the sum overflows a long."""
-    return F.try_sum(exact(col))
+    """Sum of the micro-units of the values that :func:`exact` holds."""
+    return F.coalesce(F.sum(exact(col)), F.lit(0).cast("long"))
+
+
+def _power(col: Column) -> tuple[Column, Column]:
+    """Digits of a double's decimal text, and the power of ten of the last one."""
+    text = col.cast("string")
+    number = F.substring_index(text, "E", 1)
+    power = F.when(F.contains(text, F.lit("E")), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
+    return F.replace(number, F.lit("."), F.lit("")), power - F.length(F.substring_index(number, ".", -1))
+
+
+def band(col: Column) -> Column:
+    """Range of ten powers of ten in which a value's last digit lies; null if :func:`exact` holds the value."""
+    return F.when(exact(col).isNull(), F.floor(_power(col)[1] / F.lit(10)).cast("int"))
+
+
+def part(col: Column) -> Column:
+    """The value in units of its :func:`band`, 10 ** (10 * band); null if :func:`exact` holds the value."""
+    digits, power = _power(col)
+    return F.when(exact(col).isNull(), F.concat(digits, F.repeat(F.lit("0"), F.pmod(power, F.lit(10)))).cast(_DIGITS))
+
+
+def gathered_parts(band_col: Column, part_col: Column) -> Column:
+    """Aggregate: the list of parts of a group, without the rows that have none."""
+    return F.collect_list(F.when(band_col.isNotNull(), F.struct(band_col.alias("band"), part_col.alias("part"))))
+
+
+def scaled(parts: Column, factor: Column) -> Column:
+    """Parts times an integer."""
+    return F.transform(parts, lambda p: F.struct(p["band"].alias("band"), (p["part"] * factor).cast(_DIGITS).alias("part")))
+
+
+def is_negative(micro: Column, parts: Column) -> Column:
+    """Whether micro-units and parts add up to less than zero.
+
+    Parts are added from the highest band down.  A sum of over 26 digits cannot
+    change its sign any more through lower bands, so it keeps a fixed size there.
+    """
+    settled = F.lit(Decimal(10**36)).cast(_DIGITS)
+    own = F.struct(F.lit(-1).alias("band"), (micro * F.lit(10_000)).cast(_DIGITS).alias("part"))
+
+    def add(state: Column, p: Column) -> Column:
+        lower = state["band"] - p["band"]
+        limit = F.when(lower == 1, F.lit(Decimal(10**26))).when(lower == 2, F.lit(Decimal(10**16))).otherwise(F.lit(Decimal(1)))
+        step = F.when(lower == 1, F.lit(Decimal(10**10))).otherwise(F.lit(Decimal(10**20)))
+        moved = (
+            F.when((lower == 0) | (state["sum"] == 0), state["sum"])
+            .when(F.abs(state["sum"]) >= limit, F.when(state["sum"] < 0, -settled).otherwise(settled))
+            .otherwise((state["sum"] * step).cast(_DIGITS))
+        )
+        return F.struct(p["band"].alias("band"), (moved + p["part"]).cast(_DIGITS).alias("sum"))
+
+    start = F.struct(F.lit(1000).alias("band"), F.lit(0).cast(_DIGITS).alias("sum"))
+    ordered = F.sort_array(F.concat(parts, F.array(own)), asc=False)
+    return F.when(F.size(parts) == 0, micro < 0).otherwise(F.aggregate(ordered, start, add, lambda s: s["sum"] < 0))
 
 
 def micro_ratio_double(micro_sum: Column, den: Column) -> Column:

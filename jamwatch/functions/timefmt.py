@@ -18,8 +18,8 @@ US_PER_DAY = 86_400_000_000
 
 
 def floor_to(ms: Column, step_ms: int) -> Column:
-    """Largest multiple of ``step_ms`` not above ``ms`` (floor, also for negatives)."""
-    return ms - F.pmod(ms, F.lit(step_ms).cast("long"))
+    """Largest multiple of ``step_ms`` not above ``ms`` (floor, also for negatives); null if a long cannot hold it."""
+    return F.try_subtract(ms, F.pmod(ms, F.lit(step_ms).cast("long")))
 
 
 def utc_date_of_ms(ms: Column) -> Column:

@@ -92,7 +92,7 @@ def congestion_level_transitions(levels: DataFrame, windows: WindowSpec = DEFAUL
     pairs = levels.select(
         "segmentId",
         F.col("level").alias("fromLevel"),
-        (F.col("windowStart") + F.lit(windows.window_ms)).alias("_end"),
+        F.try_add("windowStart", F.lit(windows.window_ms)).alias("_end"),
         F.lead(F.struct("windowStart", "level")).over(w).alias("_next"),
     ).filter(F.col("_next.windowStart") == F.col("_end"))
     return pairs.groupBy("fromLevel", F.col("_next.level").alias("toLevel")).agg(
@@ -165,7 +165,8 @@ def feed_gaps(rows: DataFrame, key_col: str, min_gap_ms: int = 30_000) -> DataFr
 
     ``rows`` holds valid readings with ``key_col`` and ``timestamp``.  Time is
     cut into pieces of ``min_gap_ms``; no gap fits inside one, so the first and
-    last timestamp of each piece, found before the shuffle, are enough.
+    last timestamp of each piece, found before the shuffle, are enough.  A gap
+    too long for 64 bits is left out.
     """
     pieces = rows.groupBy(key_col, floor_to(F.col("timestamp"), min_gap_ms).alias("_piece")).agg(
         F.min("timestamp").alias("gapEnd"), F.max("timestamp").alias("_last")
@@ -173,7 +174,7 @@ def feed_gaps(rows: DataFrame, key_col: str, min_gap_ms: int = 30_000) -> DataFr
     previous = F.lag("_last").over(Window.partitionBy(key_col).orderBy("_piece"))
     return (
         pieces.select(key_col, previous.alias("gapStart"), "gapEnd")
-        .withColumn("gapMs", F.col("gapEnd") - F.col("gapStart"))
+        .withColumn("gapMs", F.try_subtract("gapEnd", "gapStart"))
         .filter(F.col("gapMs") > min_gap_ms)
     )
 
@@ -188,29 +189,34 @@ def intersection_sensor_gaps(readings: DataFrame, min_gap_ms: int = 30_000) -> D
     return feed_gaps(readings.filter(ix.valid_intersection_reading()), "intersectionId", min_gap_ms)
 
 
-def arrival_ranges(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``_range``, the number of their range in arrival order (receivedAt, seq).
+ARRIVAL = ("receivedAt", "seq")
 
-    There is one range per shuffle partition, cut at quantiles of both columns,
+
+def arrival_ranges(rows: DataFrame, order: tuple[str, ...] = ARRIVAL) -> DataFrame:
+    """``rows`` with ``_range``, the number of their range in arrival ``order``.
+
+    There is one range per shuffle partition, cut at quantiles of these columns,
     so rows with equal arrival times, or none, are spread as well.  The result
     is stored, as Spark samples the quantiles anew whenever it computes them.
     """
     spark = rows.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(ranges, "receivedAt", "seq").withColumn("_range", F.spark_partition_id())
+    ranged = rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
     return write_table(ranged, new_run_folder(spark, "arrival-ranges"))
 
 
-def with_watermark(rows: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+def with_watermark(
+    rows: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, order: tuple[str, ...] = ARRIVAL, highest_before: int | None = None
+) -> DataFrame:
     """``rows`` with the end of their window and the watermark at their arrival.
 
-    In arrival order (receivedAt, seq), a reading's watermark is the largest
-    event time among earlier readings minus the watermark delay; the first has
-    none.  A running-maximum window runs inside each of :func:`arrival_ranges`,
+    In arrival ``order``, a reading's watermark is the largest event time among
+    earlier readings minus the watermark delay; the first has none, unless
+    ``highest_before`` tells the largest event time among readings before these.  A running-maximum window runs inside each of :func:`arrival_ranges`,
     and a prefix table of one row per range adds the maximum of all earlier
     ranges.  Readings without an arrival time come first.
     """
-    ranged = arrival_ranges(rows)
+    ranged = arrival_ranges(rows, order)
     prefix = (
         ranged.groupBy("_range")
         .agg(F.max("timestamp").alias("_rangeMax"))
@@ -221,12 +227,12 @@ def with_watermark(rows: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> Da
             .alias("_beforeRange"),
         )
     )
-    in_range = Window.partitionBy("_range").orderBy("receivedAt", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     seen = ranged.withColumn("_seenInRange", F.max("timestamp").over(in_range)).join(prefix, "_range", "inner")
-    highest = F.greatest(F.col("_seenInRange"), F.col("_beforeRange"))
+    highest = F.greatest(F.col("_seenInRange"), F.col("_beforeRange"), F.lit(highest_before).cast("long"))
     return (
-        seen.withColumn("watermark", highest - F.lit(windows.watermark_ms))
-        .withColumn("windowEnd", floor_to(F.col("timestamp"), windows.window_ms) + F.lit(windows.window_ms))
+        seen.withColumn("watermark", F.try_subtract(highest, F.lit(windows.watermark_ms)))
+        .withColumn("windowEnd", F.try_add(floor_to(F.col("timestamp"), windows.window_ms), F.lit(windows.window_ms)))
         .drop("_range", "_seenInRange", "_beforeRange")
     )
 
@@ -244,7 +250,7 @@ def late_readings(rows: DataFrame, key_col: str, windows: WindowSpec = DEFAULT_W
     once = rows.select("seq", key_col, "timestamp", "receivedAt").dropDuplicates(["seq"])
     return with_watermark(once, windows).filter(is_late()).select(
         "seq", key_col, "timestamp", "windowEnd", "watermark",
-        (F.col("watermark") - F.col("timestamp")).alias("lateByMs"),
+        F.try_subtract("watermark", "timestamp").alias("lateByMs"),
     )
 
 
@@ -378,7 +384,7 @@ def intersection_daily_summary(readings: DataFrame, windows: WindowSpec = DEFAUL
             F.count_if("_warns").alias("warningWindows"),
             F.try_sum("speedSum").alias("_s"),
             F.sum("speedSumD").alias("_sd"),
-            F.max(F.col("inexact").cast("int")).alias("_inexact"),
+            F.max(F.size("speedParts")).alias("_parts"),
         )
         .select(
             "intersectionId",
@@ -386,7 +392,7 @@ def intersection_daily_summary(readings: DataFrame, windows: WindowSpec = DEFAUL
             "readings",
             "windows",
             "warningWindows",
-            F.when((F.col("_inexact") == 1) | F.col("_s").isNull(), F.col("_sd") / F.col("readings"))
+            F.when((F.col("_parts") > 0) | F.col("_s").isNull(), F.col("_sd") / F.col("readings"))
             .otherwise(micro_ratio_double(F.col("_s"), F.col("readings")))
             .alias("meanSpeed"),
         )

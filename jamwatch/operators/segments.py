@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamwatch.config import DEFAULT_RULES, DEFAULT_WINDOWS, CongestionRules, WindowSpec
-from jamwatch.functions.numeric import MICRO, dec, exact, exact_sum, is_finite, micro_ratio_double
+from jamwatch.functions.numeric import (
+    MICRO, PARTS, band, dec, exact_sum, gathered_parts, is_finite, is_negative, micro_ratio_double, part, scaled,
+)
 from jamwatch.functions.timefmt import floor_to
 
 SEVERE = "severe"
@@ -43,43 +45,46 @@ def vehicles_per_second(readings: DataFrame, rules: CongestionRules = DEFAULT_RU
 
 
 def window_stat_aggs() -> list[Column]:
-    """Aggregates of one (segment, window) group: count, exact and double sums of
-    speed and flow, rows too large to sum exactly, and the earliest reading's grade.
-    All are combinable, so Spark aggregates partially before the shuffle."""
+    """Aggregates of one (segment, window) group in one step, for streams: count, exact
+    and double sums of speed and flow, and the earliest reading's grade.  The state
+    holds a part for each reading that micro-units do not fit."""
     return [
         F.count(F.lit(1)).alias("readings"),
         exact_sum(F.col("v")).alias("speedSum"),
         exact_sum(F.col("q")).alias("flowSum"),
+        gathered_parts(band(F.col("v")), part(F.col("v"))).alias("speedParts"),
+        gathered_parts(band(F.col("q")), part(F.col("q"))).alias("flowParts"),
         F.sum("v").alias("speedSumD"),
         F.sum("q").alias("flowSumD"),
-        F.count_if(exact(F.col("v")).isNull() | exact(F.col("q")).isNull()).alias("inexactRows"),
         F.min(F.struct("timestamp", "grade")).alias("_first"),
     ]
 
 
 def _grade_level_aggs() -> list[Column]:
-    """First level: per (segment, window, grade), fixed-width buffers only, so the
-    aggregation is hash-based and partial on the map side."""
+    """First level: per (segment, window, grade) and bands, fixed-width buffers only, so
+    the aggregation is hash-based and partial on the map side."""
     return [
         F.count(F.lit(1)).alias("readings"),
         exact_sum(F.col("v")).alias("speedSum"),
         exact_sum(F.col("q")).alias("flowSum"),
+        F.sum(part(F.col("v"))).alias("speedPart"),
+        F.sum(part(F.col("q"))).alias("flowPart"),
         F.sum("v").alias("speedSumD"),
         F.sum("q").alias("flowSumD"),
-        F.count_if(exact(F.col("v")).isNull() | exact(F.col("q")).isNull()).alias("inexactRows"),
         F.min("timestamp").alias("firstTs"),
     ]
 
 
 def _window_level_aggs() -> list[Column]:
-    """Second level: combine the per-grade rows of a window (a handful at most)."""
+    """Second level: combine the rows of a window (a handful at most)."""
     return [
         F.sum("readings").alias("readings"),
-        F.try_sum("speedSum").alias("speedSum"),
-        F.try_sum("flowSum").alias("flowSum"),
+        F.sum("speedSum").alias("speedSum"),
+        F.sum("flowSum").alias("flowSum"),
+        gathered_parts(F.col("speedBand"), F.col("speedPart")).alias("speedParts"),
+        gathered_parts(F.col("flowBand"), F.col("flowPart")).alias("flowParts"),
         F.sum("speedSumD").alias("speedSumD"),
         F.sum("flowSumD").alias("flowSumD"),
-        (F.sum("inexactRows") + F.count_if(F.col("speedSum").isNull() | F.col("flowSum").isNull())).alias("inexactRows"),
         F.min(F.struct(F.col("firstTs").alias("timestamp"), "grade")).alias("_first"),
     ]
 
@@ -92,25 +97,23 @@ def finish_window_stats(
     ``extra`` names columns of ``agg`` carried in front (the streaming form
     keeps its ``window`` struct).
     """
-    inexact = (F.col("inexactRows") > 0) | F.col("speedSum").isNull() | F.col("flowSum").isNull()
     return agg.select(
         *extra,
         "segmentId",
         "windowStart",
         F.try_add("windowStart", F.lit(windows.window_ms)).alias("windowEnd"),
         F.col("_first.grade").alias("grade"),
-        F.when(inexact, F.col("speedSumD") / F.col("readings"))
+        F.when(F.size("speedParts") > 0, F.col("speedSumD") / F.col("readings"))
         .otherwise(micro_ratio_double(F.col("speedSum"), F.col("readings")))
         .alias("avgSpeed"),
-        F.when(inexact, F.col("flowSumD") / F.lit(float(rules.seconds_per_hour)))
+        F.when(F.size("flowParts") > 0, F.col("flowSumD") / F.lit(float(rules.seconds_per_hour)))
         .otherwise(micro_ratio_double(F.col("flowSum"), F.lit(rules.seconds_per_hour)))
         .alias("totalVehicles"),
         "readings",
         "speedSum",
         "flowSum",
-        "speedSumD",
-        "flowSumD",
-        inexact.alias("inexact"),
+        "speedParts",
+        "flowParts",
     )
 
 
@@ -122,8 +125,8 @@ def window_stats_exact(
 ) -> DataFrame:
     """Per segment and tumbling window: mean speed, vehicle total, grade, reading count.
 
-    Keeps the exact sums (``speedSum``, ``flowSum``) and the ``inexact`` flag
-    the grading rules need.  Every valid reading counts, copies included.
+    Keeps the exact sums (``speedSum``, ``flowSum`` and their parts) that the
+    grading rules need.  Every valid reading counts, copies included.
 
     Two levels keep the heavy part hash-based: readings are first aggregated
     per (segment, window, grade) with fixed-width buffers -- partial on the map
@@ -135,7 +138,8 @@ def window_stats_exact(
     valid = readings.filter(valid_reading()).withColumn(
         "windowStart", floor_to(F.col("timestamp"), windows.window_ms)
     )
-    per_grade = valid.groupBy("segmentId", "windowStart", "grade").agg(*_grade_level_aggs())
+    bands = [band(F.col("v")).alias("speedBand"), band(F.col("q")).alias("flowBand")]
+    per_grade = valid.groupBy("segmentId", "windowStart", "grade", *bands).agg(*_grade_level_aggs())
     if by_segment:
         per_grade = per_grade.repartition("segmentId")
     agg = per_grade.groupBy("segmentId", "windowStart").agg(*_window_level_aggs())
@@ -151,7 +155,7 @@ def segment_window_stats(
     )
 
 
-_PREV_FIELDS = ("windowEnd", "avgSpeed", "speedSum", "speedSumD", "readings", "inexact")
+_PREV_FIELDS = ("windowEnd", "avgSpeed", "speedSum", "speedParts", "readings")
 
 
 def with_previous_window(stats: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
@@ -166,15 +170,14 @@ def with_previous_window(stats: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS
     w = Window.partitionBy("segmentId").orderBy("windowStart")
     prev = F.lag(F.struct(*[F.col(c).alias(c) for c in _PREV_FIELDS])).over(w)
     out = stats.withColumn("_prev", prev)
-    recent = (F.col("windowStart") - F.col("_prev.windowEnd")) <= F.lit(windows.max_gap_ms)
+    recent = F.try_subtract("windowStart", "_prev.windowEnd") <= F.lit(windows.max_gap_ms)
     return out.select(
         *[c for c in stats.columns],
         F.col("_prev.windowEnd").alias("prevWindowEnd"),
         F.when(recent, F.col("_prev.avgSpeed")).alias("prevSpeed"),
         F.when(recent, F.col("_prev.speedSum")).alias("prevSpeedSum"),
-        F.when(recent, F.col("_prev.speedSumD")).alias("prevSpeedSumD"),
+        F.when(recent, F.col("_prev.speedParts")).alias("prevSpeedParts"),
         F.when(recent, F.col("_prev.readings")).alias("prevReadings"),
-        F.when(recent, F.col("_prev.inexact")).alias("prevInexact"),
     )
 
 
@@ -190,58 +193,50 @@ def previous_window_speed(
 # --- grading ---------------------------------------------------------------
 
 
-# Exact sums are long micro-unit totals: "mean < t" is "sum < t * MICRO * n",
-# evaluated as DECIMAL so no product can overflow.
+# "mean < t" is "sum - t * n < 0", on the exact sum in micro-units and parts.
 
 
-def _micro(value) -> Column:
-    return dec(value) * F.lit(MICRO)
+def _total(name: str) -> Column:
+    return F.col(name).cast("decimal(38,0)")
 
 
-def _speed_below(rules_value, inexact: Column) -> Column:
-    return F.when(inexact, F.col("speedSumD") < F.lit(float(rules_value)) * F.col("readings")).otherwise(
-        F.col("speedSum").cast("decimal(38,0)") < _micro(rules_value) * F.col("readings")
-    )
+def _speed_minus(value: str) -> Column:
+    return _total("speedSum") - dec(value) * F.lit(MICRO) * F.col("readings")
 
 
-def _speed_above(rules_value, inexact: Column) -> Column:
-    return F.when(inexact, F.col("speedSumD") > F.lit(float(rules_value)) * F.col("readings")).otherwise(
-        F.col("speedSum").cast("decimal(38,0)") > _micro(rules_value) * F.col("readings")
-    )
+def _speed_below(value: str) -> Column:
+    return is_negative(_speed_minus(value), F.col("speedParts"))
 
 
-def _vehicles_above(rules_value, rules: CongestionRules, inexact: Column) -> Column:
-    per_hour = dec(rules_value) * F.lit(rules.seconds_per_hour)
-    return F.when(inexact, F.col("flowSumD") > per_hour.cast("double")).otherwise(
-        F.col("flowSum").cast("decimal(38,0)") > per_hour * F.lit(MICRO)
-    )
+def _above(difference: Column, parts: Column) -> Column:
+    """Whether a difference and the parts that belong to it are greater than zero."""
+    return is_negative(-difference, scaled(parts, F.lit(-1)))
+
+
+def _vehicles_above(value: str, rules: CongestionRules) -> Column:
+    return _above(_total("flowSum") - dec(value) * F.lit(rules.seconds_per_hour * MICRO), F.col("flowParts"))
 
 
 def rule_columns(rules: CongestionRules = DEFAULT_RULES) -> dict[str, Column]:
     """Boolean columns for R1-R4 over window stats with the previous window attached."""
-    inexact = F.col("inexact")
-    r1 = _speed_below(rules.severe_speed, inexact) & _vehicles_above(rules.severe_vehicles, rules, inexact)
-    r2 = _speed_below(rules.dense_speed, inexact) & _vehicles_above(rules.dense_vehicles, rules, inexact)
-    r3 = _speed_below(rules.risky_speed, inexact) & _vehicles_above(rules.risky_vehicles, rules, inexact)
+    r1 = _speed_below(rules.severe_speed) & _vehicles_above(rules.severe_vehicles, rules)
+    r2 = _speed_below(rules.dense_speed) & _vehicles_above(rules.dense_vehicles, rules)
+    r3 = _speed_below(rules.risky_speed) & _vehicles_above(rules.risky_vehicles, rules)
+    previous = F.coalesce("prevSpeedParts", F.array().cast(PARTS))
+    prev_fast = _above(_total("prevSpeedSum") - dec(rules.drop_prev_min) * F.lit(MICRO) * F.col("prevReadings"), previous)
+    # speed < ratio * prev  <=>  S * PN * den - PS * N * num < 0   (all counts positive)
     ratio = rules.ratio()
-    num, den = F.lit(ratio.numerator), F.lit(ratio.denominator)
-    any_inexact = inexact | F.col("prevInexact")
-    prev_fast = F.when(any_inexact, F.col("prevSpeedSumD") > F.lit(float(rules.drop_prev_min)) * F.col("prevReadings")).otherwise(
-        F.col("prevSpeedSum").cast("decimal(38,0)") > _micro(rules.drop_prev_min) * F.col("prevReadings")
+    own, other = F.col("prevReadings") * ratio.denominator, F.col("readings") * ratio.numerator
+    dropped = is_negative(
+        _total("speedSum") * own - _total("prevSpeedSum") * other,
+        F.concat(scaled(F.col("speedParts"), own), scaled(previous, -other)),
     )
-    # speed < ratio * prev  <=>  S * PN * den < num * PS * N   (all counts positive)
-    s_exact = F.col("speedSum").cast("decimal(38,0)")
-    ps_exact = F.col("prevSpeedSum").cast("decimal(38,0)")
-    dropped = F.when(
-        any_inexact,
-        F.col("speedSumD") * F.col("prevReadings") * den < num * F.col("prevSpeedSumD") * F.col("readings"),
-    ).otherwise(s_exact * F.col("prevReadings") * den < num * ps_exact * F.col("readings"))
     r4 = (
         F.col("prevSpeed").isNotNull()
         & prev_fast
         & dropped
-        & _speed_above(rules.drop_speed_min, inexact)
-        & _vehicles_above(rules.drop_vehicles, rules, inexact)
+        & _above(_speed_minus(rules.drop_speed_min), F.col("speedParts"))
+        & _vehicles_above(rules.drop_vehicles, rules)
     )
     return {
         "r1": F.coalesce(r1, F.lit(False)),

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamwatch.operators import forecast
 from jamwatch.operators import intersections as ix
 from jamwatch.operators import reports as rp
 from jamwatch.operators import roads
 from jamwatch.operators import segments as seg
+from jamwatch.session import new_run_folder
 from jamwatch.sources import tables
+from jamwatch.sources.sinks import write_table
 
 
 def _readings(spark, base):
@@ -147,3 +150,9 @@ def warning_corrections(spark: SparkSession, base: str) -> DataFrame:
 def repair_sensor_clocks(spark: SparkSession, base: str) -> DataFrame:
     """Every landed reading with its timestamp brought back to milliseconds, whatever unit its sensor's clock counts in."""
     return rp.repair_sensor_clocks(_readings(spark, base))
+
+
+def forecast_segment_warnings(spark: SparkSession, base: str) -> DataFrame:
+    """For each window of the last fifth of the data, the forecast chance of a warning within the next minute."""
+    return forecast.forecast_segment_warnings(
+        write_table(seg.congestion_levels(_readings(spark, base)), new_run_folder(spark, "graded-windows")))

@@ -1,8 +1,18 @@
 """Grading on unrounded readings, and clocks that count in other units."""
 
+import random
+from datetime import datetime, timezone
+from fractions import Fraction
+
 import pytest
+from pyspark.sql import functions as F
 
-from jamwatch.operators.segments import congestion_levels, segment_window_stats
+from jamwatch.functions import numeric
+from jamwatch.operators import reports
+from jamwatch.operators.intersections import intersection_warnings
+from jamwatch.operators.segments import (
+    congestion_levels, previous_window_speed, segment_warnings, segment_window_stats, speed_drop_warnings,
+)
 from jamwatch.streaming import sinks
 
 COLUMNS = "segmentId long, grade string, q double, v double, k double, timestamp long"
@@ -20,6 +30,48 @@ def test_levels_use_unrounded_values(spark, q, v, level):
     assert (row["level"], row["avgSpeed"]) == (level, v)
 
 
+# The decimals add up to 160 exactly, the doubles to a little less.
+EIGHT = [25.1376157, 27.2415165, 24.4521803, 19.9171525, 22.5486133, 13.8148031, 14.2084089, 12.6797097]
+
+
+@pytest.mark.parametrize("more", [[], [1e300, -1e300], [1e-300, 1e-12, -1e-12], [-1e-300], [3.3e25, -3.3e25, 7e-8]])
+def test_fine_and_huge_values_are_summed_exactly(spark, more):
+    speeds = EIGHT + more + [40.0] * len(more)
+    below = sum(Fraction(repr(v)) for v in more) < 0
+    readings = [(1, "gradeOne", 0.0 if i else 21600.0, v, 1.0, i) for i, v in enumerate(speeds)]
+    row = congestion_levels(spark.createDataFrame(readings, COLUMNS)).first()
+    assert row["level"] == ("severe" if below else "risky")
+    crossing = spark.createDataFrame([(1, v, 2, i) for i, v in enumerate(speeds)],
+                                     "intersectionId long, avgSpeed double, vehicleCount int, timestamp long")
+    assert intersection_warnings(crossing).count() == below
+
+
+def test_exact_sign_of_random_doubles(spark):
+    pick = random.Random(8)
+    groups = []
+    for i in range(300):
+        values = [pick.choice([1, -1]) * pick.random() * 10.0 ** pick.randint(-320, 300) for _ in range(3)]
+        groups.append((i, values + [-v for v in values[:pick.randint(0, 3)]] + [round(pick.random(), 2), -0.5][:pick.randint(0, 2)]))
+    rows = spark.createDataFrame([(i, v) for i, own in groups for v in own], "i int, v double").groupBy("i").agg(
+        numeric.exact_sum(F.col("v")).alias("micro"), numeric.gathered_parts(numeric.band(F.col("v")), numeric.part(F.col("v"))).alias("parts"))
+    found = {r["i"]: r["below"] for r in rows.select(
+        "i", numeric.is_negative(F.col("micro").cast("decimal(38,0)"), F.col("parts")).alias("below")).collect()}
+    assert found == {i: sum(Fraction(repr(v)) for v in own) < 0 for i, own in groups}
+
+
+@pytest.mark.parametrize("job", [
+    congestion_levels, segment_window_stats, previous_window_speed, segment_warnings, speed_drop_warnings,
+    reports.sensor_gaps, reports.late_segment_readings, reports.warning_corrections, reports.repair_sensor_clocks,
+    reports.overreported_windows, lambda r: reports.congestion_level_transitions(congestion_levels(r)),
+    lambda r: reports.congestion_episodes(segment_warnings(r)), lambda r: reports.segment_daily_congestion(congestion_levels(r)),
+])
+def test_no_clock_ends_a_job(spark, job):
+    clocks = [-2**63, -2**63 + 5808, -2**63 + 20_000, -1, 0, 1_772_431_200_123, 1_772_431_260_123, 2**63 - 10_000, 2**63 - 1]
+    rows = [(k, s, "gradeOne", 36000.0, 15.0, 1.0, t, 60, 120, datetime(2026, 3, 2, tzinfo=timezone.utc))
+            for k, (s, t) in enumerate((s, t) for s in (1, 2) for t in clocks[::3 - 2 * s])]
+    job(spark.createDataFrame(rows, f"seq long, {COLUMNS}, vFree int, kJam int, receivedAt timestamp")).collect()
+
+
 def test_any_integer_timestamp_has_a_window(spark):
     clocks = [2**63 - 1, 1_772_431_200_123_000_000, 1_772_431_200_123]
     rows = spark.createDataFrame([(i, "gradeOne", 1.0, 1.0, 1.0, t) for i, t in enumerate(clocks)], COLUMNS)

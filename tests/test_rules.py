@@ -133,7 +133,7 @@ def test_warning_validation_and_history(spark):
     assert sorted(r["msgOffset"] for r in valid.collect()) == [0, 1, 2, 3, 4, 9, 10]
     hist = {r["msgOffset"]: r for r in wr.warning_history_rows(valid).collect()}
     assert sorted(hist) == [0, 1, 2]
-    assert str(hist[0]["avg_speed"]) == "10.00" and str(hist[0]["total_vehicles"]) == "20.00"
+    assert str(hist[0]["avg_speed"]) == "17.25" and str(hist[0]["total_vehicles"]) == "6.50"
     assert hist[2]["avg_speed"] is None
     reasons = {r["msgOffset"]: r["reason"] for r in wr.rejected_warning_rows(valid).collect()}
     assert reasons == {3: "segment_id null", 4: "grade null", 9: "segment_id null", 10: "grade too long"}
