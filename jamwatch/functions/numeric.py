@@ -1,18 +1,16 @@
 """Numeric expressions: finiteness, exact sums and output rounding.
 
 Window means and totals are compared with thresholds on *exact* sums of the
-decimal numbers that the readings' doubles stand for.  A value with at most six
-decimals is turned into an integer count of micro-units (59.79 becomes exactly
-59790000) and summed as a long.  The digits of any other value are summed as a
-decimal, apart for each range of ten powers of ten, so that no value is too large
-or too fine.  Comparisons run on the micro-units, and on these parts where a
+decimal numbers that the readings' doubles stand for.  A value with at most eight
+decimals is turned into an integer count of the smallest unit (59.79 becomes
+exactly 5979000000) and summed as a long.  The digits of any other value, a part,
+are kept as a decimal with their range of ten powers of ten, so that no value is
+too large or too fine.  Comparisons run on the units, and on the parts where a
 window has any.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,89 +26,67 @@ def is_finite(col: Column) -> Column:
     return col.isNotNull() & (F.abs(col) < F.lit(_INF))
 
 
-# Micro-units per unit, and the largest magnitude counted in them: a long holds
-# the sum of nine million such values.
-MICRO = 1_000_000
-_QUANTIZE_LIMIT = 1e6
+# Smallest units in one, and the largest magnitude counted in them: a long holds
+# the sum of 900,000 such values, and of 18 million flows of 5000 vehicles an hour.
+UNITS = 100_000_000
+_QUANTIZE_LIMIT = 1e5
 _DIGITS = "decimal(38,0)"
 PARTS = f"array<struct<band:int,part:{_DIGITS}>>"
 
 
 def exact(col: Column) -> Column:
-    """The value in integer micro-units (a long), or null when those do not give back the same value."""
-    micro = F.floor(col * F.lit(float(MICRO)) + F.lit(0.5))
-    return F.when((F.abs(col) < F.lit(_QUANTIZE_LIMIT)) & (micro / F.lit(float(MICRO)) == col), micro)
+    """The value in integer units (a long), or null when those do not give back the same value."""
+    units = F.floor(col * F.lit(float(UNITS)) + F.lit(0.5))
+    return F.when((F.abs(col) < F.lit(_QUANTIZE_LIMIT)) & (units / F.lit(float(UNITS)) == col), units)
 
 
 def exact_sum(col: Column) -> Column:
-    """Sum of the micro-units of the values that :func:`exact` holds."""
+    """Sum of the units of the values that :func:`exact` holds."""
     return F.coalesce(F.sum(exact(col)), F.lit(0).cast("long"))
 
 
-def _power(col: Column) -> tuple[Column, Column]:
-    """Digits of a double's decimal text, and the power of ten of the last one."""
-    text = col.cast("string")
-    number = F.substring_index(text, "E", 1)
-    power = F.when(F.contains(text, F.lit("E")), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
-    return F.replace(number, F.lit("."), F.lit("")), power - F.length(F.substring_index(number, ".", -1))
-
-
-def band(col: Column) -> Column:
-    """Range of ten powers of ten in which a value's last digit lies; null if :func:`exact` holds the value."""
-    return F.when(exact(col).isNull(), F.floor(_power(col)[1] / F.lit(10)).cast("int"))
-
-
-def part(col: Column) -> Column:
-    """The value in units of its :func:`band`, 10 ** (10 * band); null if :func:`exact` holds the value."""
-    digits, power = _power(col)
-    return F.when(exact(col).isNull(), F.concat(digits, F.repeat(F.lit("0"), F.pmod(power, F.lit(10)))).cast(_DIGITS))
-
-
-def gathered_parts(band_col: Column, part_col: Column) -> Column:
-    """Aggregate: the list of parts of a group, without the rows that have none."""
-    return F.collect_list(F.when(band_col.isNotNull(), F.struct(band_col.alias("band"), part_col.alias("part"))))
+def odd(col: Column) -> Column:
+    """The value if :func:`exact` does not hold it, else null."""
+    return F.when(exact(col).isNull(), col)
 
 
-def scaled(parts: Column, factor: Column) -> Column:
-    """Parts times an integer."""
-    return F.transform(parts, lambda p: F.struct(p["band"].alias("band"), (p["part"] * factor).cast(_DIGITS).alias("part")))
+def gathered_parts(odd_col: Column, copies: Column | int = 1) -> Column:
+    """Aggregate: the parts of a group's :func:`odd` values, each counted ``copies`` times."""
+    text = odd_col.cast("string")
+    number = F.substring_index(text, "E", 1)
+    power = F.when(F.contains(text, F.lit("E")), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
+    last = power - F.length(F.substring_index(number, ".", -1))
+    digits = F.concat(F.replace(number, F.lit("."), F.lit("")), F.repeat(F.lit("0"), F.pmod(last, F.lit(10))))
+    part = F.struct(F.floor(last / F.lit(10)).cast("int").alias("band"), (digits.cast(_DIGITS) * copies).cast(_DIGITS).alias("part"))
+    return F.collect_list(F.when(odd_col.isNotNull(), part))
 
 
-def is_negative(micro: Column, parts: Column) -> Column:
-    """Whether micro-units and parts add up to less than zero.
+def is_negative(units: str, parts: str) -> str:
+    """SQL for whether units and parts add up to less than zero.
 
     Parts are added from the highest band down.  A sum of over 26 digits cannot
     change its sign any more through lower bands, so it keeps a fixed size there.
     """
-    settled = F.lit(Decimal(10**36)).cast(_DIGITS)
-    own = F.struct(F.lit(-1).alias("band"), (micro * F.lit(10_000)).cast(_DIGITS).alias("part"))
-
-    def add(state: Column, p: Column) -> Column:
-        lower = state["band"] - p["band"]
-        limit = F.when(lower == 1, F.lit(Decimal(10**26))).when(lower == 2, F.lit(Decimal(10**16))).otherwise(F.lit(Decimal(1)))
-        step = F.when(lower == 1, F.lit(Decimal(10**10))).otherwise(F.lit(Decimal(10**20)))
-        moved = (
-            F.when((lower == 0) | (state["sum"] == 0), state["sum"])
-            .when(F.abs(state["sum"]) >= limit, F.when(state["sum"] < 0, -settled).otherwise(settled))
-            .otherwise((state["sum"] * step).cast(_DIGITS))
-        )
-        return F.struct(p["band"].alias("band"), (moved + p["part"]).cast(_DIGITS).alias("sum"))
-
-    start = F.struct(F.lit(1000).alias("band"), F.lit(0).cast(_DIGITS).alias("sum"))
-    ordered = F.sort_array(F.concat(parts, F.array(own)), asc=False)
-    return F.when(F.size(parts) == 0, micro < 0).otherwise(F.aggregate(ordered, start, add, lambda s: s["sum"] < 0))
-
-
-def micro_ratio_double(micro_sum: Column, den: Column) -> Column:
-    """A micro-unit sum divided by ``den``, as the double nearest each step."""
-    return (micro_sum.cast("double") / F.lit(float(MICRO))) / den.cast("double")
+    settled = f"{10**36}BD"
+    limit = f"CASE s.band - p.band WHEN 1 THEN {10**26}BD WHEN 2 THEN {10**16}BD ELSE 1BD END"
+    step = f"IF(s.band - p.band = 1, {10**10}BD, {10**20}BD)"
+    moved = (
+        f"CASE WHEN s.band = p.band OR s.sum = 0 THEN s.sum "
+        f"WHEN abs(s.sum) >= {limit} THEN IF(s.sum < 0, -{settled}, {settled}) ELSE CAST(s.sum * {step} AS {_DIGITS}) END"
+    )
+    own = f"named_struct('band', -1, 'part', CAST(({units}) * 100 AS {_DIGITS}))"
+    return (
+        f"IF(size({parts}) = 0, ({units}) < 0, aggregate(sort_array(concat({parts}, array({own})), false), "
+        f"named_struct('band', 1000, 'sum', CAST(0 AS {_DIGITS})), "
+        f"(s, p) -> named_struct('band', p.band, 'sum', CAST({moved} + p.part AS {_DIGITS})), s -> s.sum < 0))"
+    )
+
+
+def unit_ratio_double(unit_sum: Column, den: Column) -> Column:
+    """A sum of units divided by ``den``, as the double nearest each step."""
+    return (unit_sum.cast("double") / F.lit(float(UNITS))) / den.cast("double")
 
 
 def round_half_up(col: Column, scale: int = 2) -> Column:
     """Round to ``scale`` decimals, ties away from zero (on the decimal text)."""
     return F.round(col, scale)
-
-
-def dec(value) -> Column:
-    """A decimal literal with exactly the digits given."""
-    return F.lit(Decimal(str(value)))

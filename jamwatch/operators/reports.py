@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamwatch.config import DEFAULT_WINDOWS, WindowSpec
-from jamwatch.functions.numeric import is_finite, micro_ratio_double
+from jamwatch.functions.numeric import is_finite, unit_ratio_double
 from jamwatch.functions.timefmt import MS_PER_HOUR, floor_to, utc_date_of_ms, utc_hour_of_ms
 from jamwatch.operators import intersections as ix
 from jamwatch.operators.joins import sized_broadcast
@@ -393,7 +393,7 @@ def intersection_daily_summary(readings: DataFrame, windows: WindowSpec = DEFAUL
             "windows",
             "warningWindows",
             F.when((F.col("_parts") > 0) | F.col("_s").isNull(), F.col("_sd") / F.col("readings"))
-            .otherwise(micro_ratio_double(F.col("_s"), F.col("readings")))
+            .otherwise(unit_ratio_double(F.col("_s"), F.col("readings")))
             .alias("meanSpeed"),
         )
     )

@@ -1,7 +1,7 @@
 """Segment readings -> 10-second window statistics -> look-back -> congestion levels.
 
 The core of the segment job.  Window statistics keep exact integer sums (in
-micro-units) next to the double outputs so that the grading rules compare
+units) next to the double outputs so that the grading rules compare
 exactly; see :mod:`jamwatch.functions.numeric`.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jamwatch.config import DEFAULT_RULES, DEFAULT_WINDOWS, CongestionRules, WindowSpec
 from jamwatch.functions.numeric import (
-    MICRO, PARTS, band, dec, exact_sum, gathered_parts, is_finite, is_negative, micro_ratio_double, part, scaled,
+    PARTS, UNITS, exact_sum, gathered_parts, is_finite, is_negative, odd, unit_ratio_double,
 )
 from jamwatch.functions.timefmt import floor_to
 
@@ -47,13 +47,13 @@ def vehicles_per_second(readings: DataFrame, rules: CongestionRules = DEFAULT_RU
 def window_stat_aggs() -> list[Column]:
     """Aggregates of one (segment, window) group in one step, for streams: count, exact
     and double sums of speed and flow, and the earliest reading's grade.  The state
-    holds a part for each reading that micro-units do not fit."""
+    holds a part for each reading that units do not fit."""
     return [
         F.count(F.lit(1)).alias("readings"),
         exact_sum(F.col("v")).alias("speedSum"),
         exact_sum(F.col("q")).alias("flowSum"),
-        gathered_parts(band(F.col("v")), part(F.col("v"))).alias("speedParts"),
-        gathered_parts(band(F.col("q")), part(F.col("q"))).alias("flowParts"),
+        gathered_parts(odd(F.col("v"))).alias("speedParts"),
+        gathered_parts(odd(F.col("q"))).alias("flowParts"),
         F.sum("v").alias("speedSumD"),
         F.sum("q").alias("flowSumD"),
         F.min(F.struct("timestamp", "grade")).alias("_first"),
@@ -61,14 +61,12 @@ def window_stat_aggs() -> list[Column]:
 
 
 def _grade_level_aggs() -> list[Column]:
-    """First level: per (segment, window, grade) and bands, fixed-width buffers only, so
-    the aggregation is hash-based and partial on the map side."""
+    """First level: per (segment, window, grade), apart for each odd value, with
+    fixed-width buffers only, so the aggregation is hash-based and partial on the map side."""
     return [
         F.count(F.lit(1)).alias("readings"),
         exact_sum(F.col("v")).alias("speedSum"),
         exact_sum(F.col("q")).alias("flowSum"),
-        F.sum(part(F.col("v"))).alias("speedPart"),
-        F.sum(part(F.col("q"))).alias("flowPart"),
         F.sum("v").alias("speedSumD"),
         F.sum("q").alias("flowSumD"),
         F.min("timestamp").alias("firstTs"),
@@ -81,8 +79,8 @@ def _window_level_aggs() -> list[Column]:
         F.sum("readings").alias("readings"),
         F.sum("speedSum").alias("speedSum"),
         F.sum("flowSum").alias("flowSum"),
-        gathered_parts(F.col("speedBand"), F.col("speedPart")).alias("speedParts"),
-        gathered_parts(F.col("flowBand"), F.col("flowPart")).alias("flowParts"),
+        gathered_parts(F.col("oddSpeed"), F.col("readings")).alias("speedParts"),
+        gathered_parts(F.col("oddFlow"), F.col("readings")).alias("flowParts"),
         F.sum("speedSumD").alias("speedSumD"),
         F.sum("flowSumD").alias("flowSumD"),
         F.min(F.struct(F.col("firstTs").alias("timestamp"), "grade")).alias("_first"),
@@ -104,10 +102,10 @@ def finish_window_stats(
         F.try_add("windowStart", F.lit(windows.window_ms)).alias("windowEnd"),
         F.col("_first.grade").alias("grade"),
         F.when(F.size("speedParts") > 0, F.col("speedSumD") / F.col("readings"))
-        .otherwise(micro_ratio_double(F.col("speedSum"), F.col("readings")))
+        .otherwise(unit_ratio_double(F.col("speedSum"), F.col("readings")))
         .alias("avgSpeed"),
         F.when(F.size("flowParts") > 0, F.col("flowSumD") / F.lit(float(rules.seconds_per_hour)))
-        .otherwise(micro_ratio_double(F.col("flowSum"), F.lit(rules.seconds_per_hour)))
+        .otherwise(unit_ratio_double(F.col("flowSum"), F.lit(rules.seconds_per_hour)))
         .alias("totalVehicles"),
         "readings",
         "speedSum",
@@ -138,8 +136,8 @@ def window_stats_exact(
     valid = readings.filter(valid_reading()).withColumn(
         "windowStart", floor_to(F.col("timestamp"), windows.window_ms)
     )
-    bands = [band(F.col("v")).alias("speedBand"), band(F.col("q")).alias("flowBand")]
-    per_grade = valid.groupBy("segmentId", "windowStart", "grade", *bands).agg(*_grade_level_aggs())
+    apart = [odd(F.col("v")).alias("oddSpeed"), odd(F.col("q")).alias("oddFlow")]
+    per_grade = valid.groupBy("segmentId", "windowStart", "grade", *apart).agg(*_grade_level_aggs())
     if by_segment:
         per_grade = per_grade.repartition("segmentId")
     agg = per_grade.groupBy("segmentId", "windowStart").agg(*_window_level_aggs())
@@ -193,77 +191,78 @@ def previous_window_speed(
 # --- grading ---------------------------------------------------------------
 
 
-# "mean < t" is "sum - t * n < 0", on the exact sum in micro-units and parts.
+# "mean < t" is "sum - t * n < 0", on the exact sum in units and parts.
 
 
-def _total(name: str) -> Column:
-    return F.col(name).cast("decimal(38,0)")
+def with_comparisons(stats: DataFrame, rules: CongestionRules = DEFAULT_RULES) -> DataFrame:
+    """Window stats, with the previous window attached, and the outcome of every comparison the rules make in ``is``.
 
+    Each is whether a difference of exact sums is negative: units, and parts of
+    this and of the previous window with the factors they count by.
+    """
+    one = f"{UNITS}BD"
 
-def _speed_minus(value: str) -> Column:
-    return _total("speedSum") - dec(value) * F.lit(MICRO) * F.col("readings")
+    def speed_below(value: str) -> tuple[str, ...]:
+        return f"speedSum - {value}BD * {one} * readings", "1", "0"
 
+    def speed_above(value: str) -> tuple[str, ...]:
+        return f"{value}BD * {one} * readings - speedSum", "-1", "0"
 
-def _speed_below(value: str) -> Column:
-    return is_negative(_speed_minus(value), F.col("speedParts"))
+    def vehicles_above(value: str) -> tuple[str, ...]:
+        return f"{value}BD * {one} * {rules.seconds_per_hour} - flowSum", "-1", "0", "flowParts"
 
+    # speed < ratio * prev  <=>  S * PN * den - PS * N * num < 0   (all counts positive)
+    ratio = rules.ratio()
+    own, before = f"prevReadings * {ratio.denominator}", f"readings * {ratio.numerator}"
+    total = "CAST({} AS DECIMAL(38,0)) * {}".format
+    differences = {
+        "severeSpeed": speed_below(rules.severe_speed), "severeVehicles": vehicles_above(rules.severe_vehicles),
+        "denseSpeed": speed_below(rules.dense_speed), "denseVehicles": vehicles_above(rules.dense_vehicles),
+        "riskySpeed": speed_below(rules.risky_speed), "riskyVehicles": vehicles_above(rules.risky_vehicles),
+        "previousFast": (f"{rules.drop_prev_min}BD * {one} * prevReadings - prevSpeedSum", "0", "-1"),
+        "dropped": (f"{total('speedSum', own)} - {total('prevSpeedSum', before)}", own, f"-({before})"),
+        "droppedSpeed": speed_above(rules.drop_speed_min), "droppedVehicles": vehicles_above(rules.drop_vehicles),
+    }
 
-def _above(difference: Column, parts: Column) -> Column:
-    """Whether a difference and the parts that belong to it are greater than zero."""
-    return is_negative(-difference, scaled(parts, F.lit(-1)))
+    def row(units: str, factor: str, previous: str, parts: str = "speedParts") -> str:
+        other = f"CAST(array() AS {PARTS})" if previous == "0" else f"coalesce(prevSpeedParts, CAST(array() AS {PARTS}))"
+        return (f"named_struct('units', CAST({units} AS DECIMAL(38,0)), 'parts', {parts}, 'factor', CAST({factor} AS BIGINT), "
+                f"'other', {other}, 'otherFactor', CAST({previous} AS BIGINT))")
 
+    def scaled(parts: str, factor: str) -> str:
+        return f"transform({parts}, x -> named_struct('band', x.band, 'part', CAST(x.part * {factor} AS DECIMAL(38,0))))"
 
-def _vehicles_above(value: str, rules: CongestionRules) -> Column:
-    return _above(_total("flowSum") - dec(value) * F.lit(rules.seconds_per_hour * MICRO), F.col("flowParts"))
+    every = f"concat({scaled('d.parts', 'd.factor')}, {scaled('d.other', 'd.otherFactor')})"
+    negative = f"IF(size(d.parts) + size(d.other) = 0, d.units < 0, {is_negative('d.units', every)})"
+    rows = ", ".join(row(*difference) for difference in differences.values())
+    named = ", ".join(f"'{name}', coalesce(_outcomes[{i}], false)" for i, name in enumerate(differences))
+    return stats.selectExpr("*", f"transform(array({rows}), d -> {negative}) AS _outcomes").selectExpr(
+        *stats.columns, f"named_struct({named}) AS is")
 
 
-def rule_columns(rules: CongestionRules = DEFAULT_RULES) -> dict[str, Column]:
-    """Boolean columns for R1-R4 over window stats with the previous window attached."""
-    r1 = _speed_below(rules.severe_speed) & _vehicles_above(rules.severe_vehicles, rules)
-    r2 = _speed_below(rules.dense_speed) & _vehicles_above(rules.dense_vehicles, rules)
-    r3 = _speed_below(rules.risky_speed) & _vehicles_above(rules.risky_vehicles, rules)
-    previous = F.coalesce("prevSpeedParts", F.array().cast(PARTS))
-    prev_fast = _above(_total("prevSpeedSum") - dec(rules.drop_prev_min) * F.lit(MICRO) * F.col("prevReadings"), previous)
-    # speed < ratio * prev  <=>  S * PN * den - PS * N * num < 0   (all counts positive)
-    ratio = rules.ratio()
-    own, other = F.col("prevReadings") * ratio.denominator, F.col("readings") * ratio.numerator
-    dropped = is_negative(
-        _total("speedSum") * own - _total("prevSpeedSum") * other,
-        F.concat(scaled(F.col("speedParts"), own), scaled(previous, -other)),
-    )
-    r4 = (
-        F.col("prevSpeed").isNotNull()
-        & prev_fast
-        & dropped
-        & _above(_speed_minus(rules.drop_speed_min), F.col("speedParts"))
-        & _vehicles_above(rules.drop_vehicles, rules)
-    )
+def rule_columns() -> dict[str, Column]:
+    """Boolean columns for R1-R4 after :func:`with_comparisons`."""
     return {
-        "r1": F.coalesce(r1, F.lit(False)),
-        "r2": F.coalesce(r2, F.lit(False)),
-        "r3": F.coalesce(r3, F.lit(False)),
-        "r4": F.coalesce(r4, F.lit(False)),
+        "r1": F.col("is.severeSpeed") & F.col("is.severeVehicles"),
+        "r2": F.col("is.denseSpeed") & F.col("is.denseVehicles"),
+        "r3": F.col("is.riskySpeed") & F.col("is.riskyVehicles"),
+        "r4": F.col("prevSpeed").isNotNull() & F.col("is.previousFast") & F.col("is.dropped")
+        & F.col("is.droppedSpeed") & F.col("is.droppedVehicles"),
     }
 
 
-def level_column(rules: CongestionRules = DEFAULT_RULES) -> Column:
-    """First matching rule wins: R1/R2 severe, R3/R4 risky, else normal."""
-    r = rule_columns(rules)
-    return (
-        F.when(r["r1"], F.lit(SEVERE))
-        .when(r["r2"], F.lit(SEVERE))
-        .when(r["r3"], F.lit(RISKY))
-        .when(r["r4"], F.lit(RISKY))
-        .otherwise(F.lit(NORMAL))
-    )
+def with_levels(stats: DataFrame, rules: CongestionRules = DEFAULT_RULES) -> DataFrame:
+    """Window stats with their level: the first matching rule wins, R1/R2 severe, R3/R4 risky, else normal."""
+    r = rule_columns()
+    level = F.when(r["r1"] | r["r2"], F.lit(SEVERE)).when(r["r3"] | r["r4"], F.lit(RISKY)).otherwise(F.lit(NORMAL))
+    return with_comparisons(stats, rules).withColumn("level", level).drop("is")
 
 
 def graded_windows(
     readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, rules: CongestionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every segment window with exact parts, previous window and level."""
-    stats = with_previous_window(window_stats_exact(readings, windows, rules, by_segment=True), windows)
-    return stats.withColumn("level", level_column(rules))
+    return with_levels(with_previous_window(window_stats_exact(readings, windows, rules, by_segment=True), windows), rules)
 
 
 def congestion_levels(
@@ -295,8 +294,8 @@ def speed_drop_warnings(
 ) -> DataFrame:
     """Windows flagged only by the sudden-slowdown rule (R4), with the drop in percent."""
     graded = with_previous_window(window_stats_exact(readings, windows, rules, by_segment=True), windows)
-    r = rule_columns(rules)
-    return graded.filter(~r["r1"] & ~r["r2"] & ~r["r3"] & r["r4"]).select(
+    r = rule_columns()
+    return with_comparisons(graded, rules).filter(~r["r1"] & ~r["r2"] & ~r["r3"] & r["r4"]).select(
         "segmentId",
         "windowStart",
         "avgSpeed",

@@ -53,9 +53,9 @@ def test_exact_sign_of_random_doubles(spark):
         values = [pick.choice([1, -1]) * pick.random() * 10.0 ** pick.randint(-320, 300) for _ in range(3)]
         groups.append((i, values + [-v for v in values[:pick.randint(0, 3)]] + [round(pick.random(), 2), -0.5][:pick.randint(0, 2)]))
     rows = spark.createDataFrame([(i, v) for i, own in groups for v in own], "i int, v double").groupBy("i").agg(
-        numeric.exact_sum(F.col("v")).alias("micro"), numeric.gathered_parts(numeric.band(F.col("v")), numeric.part(F.col("v"))).alias("parts"))
+        numeric.exact_sum(F.col("v")).alias("micro"), numeric.gathered_parts(numeric.odd(F.col("v"))).alias("parts"))
     found = {r["i"]: r["below"] for r in rows.select(
-        "i", numeric.is_negative(F.col("micro").cast("decimal(38,0)"), F.col("parts")).alias("below")).collect()}
+        "i", F.expr(numeric.is_negative("micro", "parts")).alias("below")).collect()}
     assert found == {i: sum(Fraction(repr(v)) for v in own) < 0 for i, own in groups}
 
 
