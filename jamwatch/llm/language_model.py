@@ -24,6 +24,8 @@ from jamwatch.llm.word_hashes import WordHasher
 FREQUENT = 1 << 17
 CLASSES = 48
 ROUNDS = 6
+#: Parts in which the words are spread over tasks.
+BUCKETS = 512
 #: Added to every count of a word, and how many observations a class's own frequency counts for after another class.
 ADDED = 0.1
 PRIOR = 5.0
@@ -135,11 +137,12 @@ def class_pairs(encoded: DataFrame, classes: np.ndarray, number: int, end: int)
     return table
 
 
-def word_contexts(encoded: DataFrame, classes: np.ndarray, number: int, end: int) -> DataFrame:
-    """How often each word stands beside each class: ``word``, ``slot`` and ``n``.
+def word_contexts(encoded: DataFrame, classes: np.ndarray, number: int, end: int, moving: np.ndarray) -> DataFrame:
+    """How often each ``moving`` word stands beside each class, as triples of word, slot and count.
 
     Slots from 0 are the classes that follow the word, those from ``number`` the
-    classes before it.  A task adds up all it reads before anything is shuffled.
+    classes before it.  A task adds up all it reads, and packs the triples of every
+    ``BUCKETS``-th word into one row, before anything is shuffled.
     """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,14 +151,16 @@ def word_contexts(encoded: DataFrame, classes: np.ndarray, number: int, end: int
             before, after, _ = transitions(batch.column(0), end)
             np.add.at(seen, before * (2 * number) + classes[after], 1)
             np.add.at(seen, after * (2 * number) + number + classes[before], 1)
+        seen.reshape(len(classes), -1)[~moving] = 0
         found = np.flatnonzero(seen)
-        for at in range(0, len(found), 1 << 16):
-            own = found[at:at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((own // (2 * number)).astype(np.int32)), pa.array((own % (2 * number)).astype(np.int16)),
-                 pa.array(seen[own])], names=["word", "slot", "n"])
+        triples = np.column_stack((found // (2 * number), found % (2 * number), seen[found])).astype("<i4")
+        bucket = triples[:, 0] % BUCKETS
+        parts = np.split(triples[np.argsort(bucket, kind="stable")], np.cumsum(np.bincount(bucket, minlength=BUCKETS))[:-1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array([part.tobytes() for part in parts], pa.binary())],
+            names=["bucket", "triples"])
 
-    return encoded.where("not held_out").select("tokens").mapInArrow(contexts, "word int, slot short, n int")
+    return encoded.where("not held_out").select("tokens").mapInArrow(contexts, "bucket int, triples binary")
 
 
 def likelihood(counts: np.ndarray) -> np.ndarray:
@@ -197,10 +202,10 @@ def exchange(contexts: DataFrame, classes: np.ndarray, table: np.ndarray, free:
     number = len(table)
 
     def moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[column.to_numpy() for column in batch.columns] for batch in batches]
-        if not parts:
+        packed = b"".join(part for batch in batches for part in batch.column(1).to_pylist())
+        if not packed:
             return
-        word, slot, n = (np.concatenate(column) for column in zip(*parts))
+        word, slot, n = np.frombuffer(packed, "<i4").reshape(-1, 3).T
         around, place = np.unique(word.astype(np.int64) * 2 * number + slot, return_inverse=True)
         n = np.bincount(place, n)  # a word and slot may come from several tasks
         word, slot = around // (2 * number), around % (2 * number)
@@ -216,7 +221,7 @@ def exchange(contexts: DataFrame, classes: np.ndarray, table: np.ndarray, free:
                                              names=["word", "class"])
 
     fresh = classes.copy()
-    for row in contexts.repartition("word").mapInArrow(moves, "word int, class int").collect():
+    for row in contexts.repartition("bucket").mapInArrow(moves, "word int, class int").collect():
         fresh[row["word"]] = row["class"]
     return fresh
 
@@ -244,9 +249,10 @@ def cluster_words(
             shares *= 2
         if turn < rounds:
             _, classes, table = best
-            moving = ~F.col("word").isin(vocabulary.end, size) & (F.pmod(F.hash("word"), F.lit(shares)) == turn % shares)
-            contexts = word_contexts(encoded, classes, number, vocabulary.end)
-            classes = exchange(contexts.where(moving), classes, table, free)
+            moving = np.arange(size + 1) % shares == turn % shares  # words are in the order of their hashes
+            moving[[vocabulary.end, size]] = False
+            contexts = word_contexts(encoded, classes, number, vocabulary.end, moving)
+            classes = exchange(contexts, classes, table, free)
     return best[1:]
 
 
