@@ -146,11 +146,11 @@ def word_contexts(encoded: DataFrame, classes: np.ndarray, number: int, end: int
     """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(classes) * 2 * number, np.int32)
+        seen, one = np.zeros(len(classes) * 2 * number, np.int32), np.int32(1)  # other types are added far more slowly
         for batch in batches:
             before, after, _ = transitions(batch.column(0), end)
-            np.add.at(seen, before * (2 * number) + classes[after], 1)
-            np.add.at(seen, after * (2 * number) + number + classes[before], 1)
+            np.add.at(seen, before * (2 * number) + classes[after], one)
+            np.add.at(seen, after * (2 * number) + number + classes[before], one)
         seen.reshape(len(classes), -1)[~moving] = 0
         found = np.flatnonzero(seen)
         triples = np.column_stack((found // (2 * number), found % (2 * number), seen[found])).astype("<i4")
@@ -170,8 +170,8 @@ def likelihood(counts: np.ndarray) -> np.ndarray:
 def gains(place: np.ndarray, slot: np.ndarray, n: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Change of the log-likelihood when each word moves to each class, against staying.
 
-    Word ``place`` stands ``n`` times beside the class of ``slot``, as
-    :func:`word_contexts` numbers them.  ``own`` has the words' classes and
+    Word ``place``, in ascending order, stands ``n`` times beside the class of
+    ``slot``, as :func:`word_contexts` numbers them.  ``own`` has the words' classes and
     ``table`` counts pairs of classes.  All other words, and the word itself
     where it is its own neighbour, count as they stand.
     """
@@ -186,7 +186,8 @@ def gains(place: np.ndarray, slot: np.ndarray, n: np.ndarray, own: np.ndarray, t
 
     beside = np.concatenate((table, table.T), axis=1).T  # by slot: how often each class stands there
     gain = np.zeros((len(own), number))
-    np.add.at(gain, place, added(beside[slot], n, own[place]))
+    starts = np.flatnonzero(np.diff(place, prepend=-1))
+    gain[place[starts]] = np.add.reduceat(added(beside[slot], n, own[place]), starts)
     for side, totals in ((slot < number, table.sum(axis=1)), (slot >= number, table.sum(axis=0))):
         count = np.bincount(place[side], n[side], len(own))
         gain -= added(np.broadcast_to(totals, gain.shape), count, own)
