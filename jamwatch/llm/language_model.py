@@ -24,8 +24,9 @@ from jamwatch.llm.word_hashes import WordHasher
 FREQUENT = 1 << 17
 CLASSES = 48
 ROUNDS = 6
-#: Parts in which the words are spread over tasks.
-BUCKETS = 512
+#: Parts in which the words are spread over tasks, and learned tokens for each of the tasks that add them up.
+BUCKETS = 1024
+TASK_TOKENS = 1 << 22
 #: Added to every count of a word, and how many observations a class's own frequency counts for after another class.
 ADDED = 0.1
 PRIOR = 5.0
@@ -120,47 +121,88 @@ def transitions(column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.
     return before, after, np.repeat(np.arange(len(texts)), lengths)
 
 
-def class_pairs(encoded: DataFrame, classes: np.ndarray, number: int, end: int) -> np.ndarray:
-    """How often each class follows each other one in the texts that are learned from."""
+def packed(bucket: np.ndarray, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Counted keys as one binary value for each of the ``BUCKETS``.
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(number * number, np.int64)
-        for batch in batches:
-            before, after, _ = transitions(batch.column(0), end)
-            seen += np.bincount(classes[before] * number + classes[after], minlength=number * number)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(number * number)), pa.array(seen)], names=["pair", "n"])
+    All first bytes of a bucket's numbers come first, then all second ones and so on, which compresses well.
+    """
+    order = np.argsort(bucket.astype(np.uint16), kind="stable")
+    ends = np.cumsum(np.bincount(bucket, minlength=BUCKETS))
+    pairs = np.ascontiguousarray(np.column_stack((keys, n)).astype("<i8")[order].view(np.uint8).T)
+    rows = [pairs[:, begin:end].tobytes() for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array(rows, pa.binary())],
+                                      names=["bucket", "pairs"])
+
+
+def unpacked(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of some values of :func:`packed`."""
+    pairs = [np.ascontiguousarray(np.frombuffer(value, np.uint8).reshape(16, -1).T).view("<i8") for value in values]
+    return tuple(np.concatenate(pairs).T) if pairs else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
-    table = np.zeros((number, number))
-    learned = encoded.where("not held_out").select("tokens")
-    for row in learned.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        table[divmod(row["pair"], number)] = row["n"]
-    return table
 
+def added_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and the sum of each one's counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(n[order], starts) if len(starts) else n
 
-def word_contexts(encoded: DataFrame, classes: np.ndarray, number: int, end: int, moving: np.ndarray) -> DataFrame:
-    """How often each ``moving`` word stands beside each class, as triples of word, slot and count.
 
-    Slots from 0 are the classes that follow the word, those from ``number`` the
-    classes before it.  A task adds up all it reads, and packs the triples of every
-    ``BUCKETS``-th word into one row, before anything is shuffled.
+def neighbours(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``pairs``: for every ``BUCKETS``-th word, which words stand beside it in the learned texts, and how often.
+
+    A key is word * 2 * size + neighbour, where ``size`` is one more than the
+    number of frequent words; a neighbour before the word has ``size`` added.
+    Pairs are first added up by both words, so that no frequent word fills a task;
+    what then meets by one word is at most one count for every other word.
     """
+    size, end = len(vocabulary.words) + 1, vocabulary.end
+    tasks = min(BUCKETS, 1 + vocabulary.tokens // TASK_TOKENS)
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, one = np.zeros(len(classes) * 2 * number, np.int32), np.int32(1)  # other types are added far more slowly
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             before, after, _ = transitions(batch.column(0), end)
-            np.add.at(seen, before * (2 * number) + classes[after], one)
-            np.add.at(seen, after * (2 * number) + number + classes[before], one)
-        seen.reshape(len(classes), -1)[~moving] = 0
-        found = np.flatnonzero(seen)
-        triples = np.column_stack((found // (2 * number), found % (2 * number), seen[found])).astype("<i4")
-        bucket = triples[:, 0] % BUCKETS
-        parts = np.split(triples[np.argsort(bucket, kind="stable")], np.cumsum(np.bincount(bucket, minlength=BUCKETS))[:-1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array([part.tobytes() for part in parts], pa.binary())],
-            names=["bucket", "triples"])
+            keys = np.sort(before.astype(np.int64) * size + after)
+            starts = np.flatnonzero(np.diff(keys, prepend=-1))
+            keys, n = keys[starts], np.diff(starts, append=len(keys))
+            yield packed(keys % BUCKETS, keys, n)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, waiting = unpacked([]), []
+        for batch in batches:
+            waiting.append(unpacked(batch.column(1).to_pylist()))
+            if sum(len(keys) for keys, _ in waiting) > len(sums[0]):  # so that the sums are not sorted for every batch
+                sums, waiting = added_up(*map(np.concatenate, zip(sums, *waiting))), []
+        keys, n = added_up(*map(np.concatenate, zip(sums, *waiting)))
+        before, after = np.divmod(keys, size)
+        for word, beside in ((before, after), (after, before + size)):
+            yield packed(word % BUCKETS, word * 2 * size + beside, n)
 
-    return encoded.where("not held_out").select("tokens").mapInArrow(contexts, "bucket int, triples binary")
+    schema = "bucket int, pairs binary"
+    counted = encoded.where("not held_out").select("tokens").mapInArrow(count, schema)
+    merged = counted.repartition(tasks, "bucket").mapInArrow(merge, schema)
+    return merged.repartition(tasks, "bucket").groupBy("bucket").agg(F.collect_list("pairs").alias("pairs"))
+
+
+def class_pairs(beside: DataFrame, classes: np.ndarray, number: int) -> np.ndarray:
+    """How often each class follows each other one in the texts that are learned from."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(number * number, np.int64)
+        for batch in batches:
+            for values in batch.column(0):
+                keys, n = unpacked(values.as_py())
+                word, other = np.divmod(keys, 2 * len(classes))
+                after = other < len(classes)
+                pair = classes[word[after]] * number + classes[other[after]]
+                seen += np.bincount(pair, n[after], number * number).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(number * number)), pa.array(seen)], names=["pair", "n"])
+
+    table = np.zeros((number, number))
+    counted = beside.select("pairs").mapInArrow(pairs, "pair long, n long")
+    for row in counted.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        table[divmod(row["pair"], number)] = row["n"]
+    return table
 
 
 def likelihood(counts: np.ndarray) -> np.ndarray:
@@ -171,67 +213,67 @@ def gains(place: np.ndarray, slot: np.ndarray, n: np.ndarray, own: np.ndarray, t
     """Change of the log-likelihood when each word moves to each class, against staying.
 
     Word ``place``, in ascending order, stands ``n`` times beside the class of
-    ``slot``, as :func:`word_contexts` numbers them.  ``own`` has the words' classes and
-    ``table`` counts pairs of classes.  All other words, and the word itself
-    where it is its own neighbour, count as they stand.
+    ``slot``: from 0 the classes that follow it, from their number on those before it.
+    ``own`` has the words' classes and ``table`` counts pairs of classes.  All
+    other words, and the word itself where it is its own neighbour, count as they stand.
     """
     number = len(table)
 
-    def added(pairs: np.ndarray, count: np.ndarray, mine: np.ndarray) -> np.ndarray:
-        """What ``count`` adds to each class; in its own class it is part of ``pairs`` already."""
+    def added(pairs: np.ndarray, at: np.ndarray, count: np.ndarray, mine: np.ndarray) -> np.ndarray:
+        """What ``count`` adds to each class in row ``at`` of ``pairs``; in its own class it is part of them already."""
         rows = np.arange(len(count))
-        change = likelihood(pairs + count[:, None]) - likelihood(pairs)
-        change[rows, mine] = likelihood(pairs[rows, mine]) - likelihood(pairs[rows, mine] - count)
+        now = likelihood(pairs)
+        change = likelihood(pairs[at] + count[:, None]) - now[at]
+        change[rows, mine] = now[at, mine] - likelihood(pairs[at, mine] - count)
         return change
 
     beside = np.concatenate((table, table.T), axis=1).T  # by slot: how often each class stands there
     gain = np.zeros((len(own), number))
     starts = np.flatnonzero(np.diff(place, prepend=-1))
-    gain[place[starts]] = np.add.reduceat(added(beside[slot], n, own[place]), starts)
+    if len(starts):
+        gain[place[starts]] = np.add.reduceat(added(beside, slot, n, own[place]), starts)
     for side, totals in ((slot < number, table.sum(axis=1)), (slot >= number, table.sum(axis=0))):
-        count = np.bincount(place[side], n[side], len(own))
-        gain -= added(np.broadcast_to(totals, gain.shape), count, own)
+        gain -= added(totals[None], np.zeros(len(own), int), np.bincount(place[side], n[side], len(own)), own)
     return gain - gain[np.arange(len(own)), own][:, None]
 
 
-def exchange(contexts: DataFrame, classes: np.ndarray, table: np.ndarray, free: int) -> np.ndarray:
-    """Classes after every word in ``contexts`` has moved to the one of the first ``free`` that makes the texts most likely.
+def exchange(beside: DataFrame, classes: np.ndarray, table: np.ndarray, free: int, moving: np.ndarray) -> np.ndarray:
+    """Classes after every ``moving`` word has gone to the one of the first ``free`` that makes the texts most likely.
 
     Empty classes stay empty, as all words would find the same one.
     Words are spread over tasks; a new class comes back for each frequent word at most.
     """
     number = len(table)
+    slots = np.concatenate((classes, classes + number))
 
     def moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = b"".join(part for batch in batches for part in batch.column(1).to_pylist())
-        if not packed:
-            return
-        word, slot, n = np.frombuffer(packed, "<i4").reshape(-1, 3).T
-        around, place = np.unique(word.astype(np.int64) * 2 * number + slot, return_inverse=True)
-        n = np.bincount(place, n)  # a word and slot may come from several tasks
-        word, slot = around // (2 * number), around % (2 * number)
-        words, first = np.unique(word, return_index=True)
-        for at in range(0, len(words), 4096):
-            own = words[at:at + 4096]
-            some = slice(first[at], first[at + 4096] if at + 4096 < len(words) else None)
-            gain = gains(np.searchsorted(own, word[some]), slot[some], n[some], classes[own], table)[:, :free]
-            gain[:, table[:free].sum(axis=1) == 0] = -np.inf
-            best = gain.argmax(axis=1)
-            moved = gain[np.arange(len(own)), best] > 1e-6
-            yield pa.RecordBatch.from_arrays([pa.array(own[moved].astype(np.int32)), pa.array(best[moved].astype(np.int32))],
-                                             names=["word", "class"])
+        for batch in batches:
+            for bucket, values in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = np.arange(bucket, len(classes), BUCKETS)
+                keys, n = unpacked(values.as_py())
+                word, other = np.divmod(keys, 2 * len(classes))
+                seen = np.bincount(word // BUCKETS * 2 * number + slots[other], n, len(words) * 2 * number)
+                seen.reshape(len(words), 2 * number)[~moving[words]] = 0
+                found = np.flatnonzero(seen)
+                gain = gains(found // (2 * number), found % (2 * number), seen[found], classes[words], table)[:, :free]
+                gain[:, table[:free].sum(axis=1) == 0] = -np.inf
+                best = gain.argmax(axis=1)
+                moved = (gain[np.arange(len(words)), best] > 1e-6) & moving[words]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words[moved].astype(np.int32)), pa.array(best[moved].astype(np.int32))], names=["word", "class"])
 
     fresh = classes.copy()
-    for row in contexts.repartition("bucket").mapInArrow(moves, "word int, class int").collect():
+    for row in beside.select("bucket", "pairs").mapInArrow(moves, "word int, class int").collect():
         fresh[row["word"]] = row["class"]
     return fresh
 
 
 def cluster_words(
-    encoded: DataFrame, vocabulary: Vocabulary, number: int = CLASSES, rounds: int = ROUNDS
+    beside: DataFrame, vocabulary: Vocabulary, number: int = CLASSES, rounds: int = ROUNDS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Class of each frequent word and, last, of all others together; and how often the classes follow each other.
 
+    ``beside`` comes from :func:`neighbours`.
     The end mark and the other words keep classes of their own, the last two.
     All words move at once, which can make the texts less likely than before;
     such a round is taken back, and half as many words move in the next ones.
@@ -242,7 +284,7 @@ def cluster_words(
     classes[vocabulary.end] = number - 2
     best, shares = (-np.inf, classes, np.zeros((number, number))), 1
     for turn in range(rounds + 1):
-        table = class_pairs(encoded, classes, number, vocabulary.end)
+        table = class_pairs(beside, classes, number)
         value = likelihood(table).sum() - likelihood(table.sum(axis=0)).sum() - likelihood(table.sum(axis=1)).sum()
         if value > best[0]:
             best = value, classes, table
@@ -252,8 +294,7 @@ def cluster_words(
             _, classes, table = best
             moving = np.arange(size + 1) % shares == turn % shares  # words are in the order of their hashes
             moving[[vocabulary.end, size]] = False
-            contexts = word_contexts(encoded, classes, number, vocabulary.end, moving)
-            classes = exchange(contexts, classes, table, free)
+            classes = exchange(beside, classes, table, free, moving)
     return best[1:]
 
 
@@ -293,7 +334,7 @@ def language_model_report(documents: DataFrame, frequent: int = FREQUENT) -> Dat
     counts = work.store(word_counts(texts.where("not held_out")), "word-counts")
     vocabulary = frequent_words(counts, frequent)
     encoded = work.store(encode(texts, vocabulary), "encoded-texts")
-    classes, table = cluster_words(encoded, vocabulary)
+    classes, table = cluster_words(work.store(neighbours(encoded, vocabulary), "neighbours"), vocabulary)
 
     other_tokens = vocabulary.tokens - int(vocabulary.counts.sum())
     other_types = vocabulary.types - int((vocabulary.counts > 0).sum())
