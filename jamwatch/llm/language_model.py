@@ -27,6 +27,8 @@ ROUNDS = 6
 #: Parts in which the words are spread over tasks, and learned tokens for each of the tasks that add them up.
 BUCKETS = 1024
 TASK_TOKENS = 1 << 22
+#: Bytes of a pair of words, enough for ten million frequent words.
+KEY_BYTES = 6
 #: Added to every count of a word, and how many observations a class's own frequency counts for after another class.
 ADDED = 0.1
 PRIOR = 5.0
@@ -124,20 +126,31 @@ def transitions(column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.
 def packed(bucket: np.ndarray, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """Counted keys as one binary value for each of the ``BUCKETS``.
 
-    All first bytes of a bucket's numbers come first, then all second ones and so on, which compresses well.
+    It begins with the number of bytes that its largest count needs.  Then come
+    the first bytes of all keys, the second ones and so on, and likewise the
+    counts; this takes less memory than whole numbers and compresses well.
     """
     order = np.argsort(bucket.astype(np.uint16), kind="stable")
-    ends = np.cumsum(np.bincount(bucket, minlength=BUCKETS))
-    pairs = np.ascontiguousarray(np.column_stack((keys, n)).astype("<i8")[order].view(np.uint8).T)
-    rows = [pairs[:, begin:end].tobytes() for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+    n, ends = n[order], np.cumsum(np.bincount(bucket, minlength=BUCKETS)).tolist()
+    own, counts = (np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T) for numbers in (keys[order], n))
+    rows = []
+    for begin, end in zip([0, *ends[:-1]], ends):
+        width = (int(n[begin:end].max(initial=1)).bit_length() + 7) // 8
+        rows.append(bytes([width]) + own[:KEY_BYTES, begin:end].tobytes() + counts[:width, begin:end].tobytes())
     return pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS, dtype=np.int32)), pa.array(rows, pa.binary())],
                                       names=["bucket", "pairs"])
 
 
 def unpacked(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Keys and counts of some values of :func:`packed`."""
-    pairs = [np.ascontiguousarray(np.frombuffer(value, np.uint8).reshape(16, -1).T).view("<i8") for value in values]
-    return tuple(np.concatenate(pairs).T) if pairs else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    parts = [np.frombuffer(value, np.uint8, offset=1).reshape(KEY_BYTES + value[0], -1) for value in values]
+    pairs = np.zeros((sum(part.shape[1] for part in parts), 16), np.uint8)
+    at = 0
+    for part in parts:
+        own = pairs[at:at + part.shape[1]]
+        own[:, :KEY_BYTES], own[:, 8:8 + len(part) - KEY_BYTES] = part[:KEY_BYTES].T, part[KEY_BYTES:].T
+        at += len(own)
+    return tuple(pairs.view("<i8").T)
 
 
 def added_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -168,3 +168,14 @@ def test_gains_equal_the_change_of_the_likelihood():
         moved = classes.copy()
         moved[6] = group
         assert gain[group] == pytest.approx(total(moved)[1] - before)
+
+
+def test_packed_counts_come_back():
+    pick = np.random.default_rng(6)
+    keys = np.unique(pick.integers(0, 1 << 40, 5000))
+    n = pick.integers(1, 300, len(keys))
+    n[:3] = 255, 256, 1 << 40
+    values = language_model.packed(keys % language_model.BUCKETS, keys, n).column(1).to_pylist()
+    found = language_model.added_up(*language_model.unpacked(values))
+    assert (found[0] == keys).all() and (found[1] == n).all()
+    assert [len(own) for own in language_model.added_up(*language_model.unpacked([]))] == [0, 0]
