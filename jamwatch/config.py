@@ -21,6 +21,9 @@ class WindowSpec:
     # A previous window counts when it ended at most this long before the
     # current one starts (one empty window in between keeps it).
     max_gap_ms: int = 10_000
+    # A segment's history is split over tasks by pieces of this length: whole
+    # windows, and longer than a window and the gap together.
+    piece_ms: int = 86_400_000
 
 
 @dataclass(frozen=True)

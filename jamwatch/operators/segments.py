@@ -119,7 +119,7 @@ def window_stats_exact(
     readings: DataFrame,
     windows: WindowSpec = DEFAULT_WINDOWS,
     rules: CongestionRules = DEFAULT_RULES,
-    by_segment: bool = False,
+    in_pieces: bool = False,
 ) -> DataFrame:
     """Per segment and tumbling window: mean speed, vehicle total, grade, reading count.
 
@@ -130,18 +130,31 @@ def window_stats_exact(
     per (segment, window, grade) with fixed-width buffers -- partial on the map
     side, so a hot segment is combined before it moves -- and the few rows per
     window are then combined, which is where the earliest grade is picked.
-    With ``by_segment`` the second level runs after a shuffle by segment, the
-    partitioning the look-back needs anyway, so no extra shuffle is added.
+    With ``in_pieces`` the second level runs after a shuffle by segment and
+    ``piece`` of time, the partitioning the look-back needs anyway, so no extra
+    shuffle is added.  Windows at the end of a piece then also come with the next one.
     """
     valid = readings.filter(valid_reading()).withColumn(
         "windowStart", floor_to(F.col("timestamp"), windows.window_ms)
     )
     apart = [odd(F.col("v")).alias("oddSpeed"), odd(F.col("q")).alias("oddFlow")]
     per_grade = valid.groupBy("segmentId", "windowStart", "grade", *apart).agg(*_grade_level_aggs())
-    if by_segment:
-        per_grade = per_grade.repartition("segmentId")
-    agg = per_grade.groupBy("segmentId", "windowStart").agg(*_window_level_aggs())
-    return finish_window_stats(agg, windows, rules)
+    if not in_pieces:
+        return finish_window_stats(
+            per_grade.groupBy("segmentId", "windowStart").agg(*_window_level_aggs()), windows, rules)
+    last_use = F.try_add("windowStart", F.lit(windows.window_ms + windows.max_gap_ms))
+    own, later = piece_of(F.col("windowStart"), windows), piece_of(last_use, windows)
+    pieces = F.explode(F.array_distinct(F.array(own, F.coalesce(later, own))))
+    agg = (
+        per_grade.withColumn("piece", pieces).repartition("segmentId", "piece")
+        .groupBy("segmentId", "piece", "windowStart").agg(*_window_level_aggs())
+    )
+    return finish_window_stats(agg, windows, rules, extra=("piece",))
+
+
+def piece_of(window_start: Column, windows: WindowSpec) -> Column:
+    """Start of the piece of time that a window belongs to."""
+    return floor_to(window_start, windows.piece_ms)
 
 
 def segment_window_stats(
@@ -156,18 +169,23 @@ def segment_window_stats(
 _PREV_FIELDS = ("windowEnd", "avgSpeed", "speedSum", "speedParts", "readings")
 
 
-def with_previous_window(stats: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
-    """Attach the segment's latest earlier non-empty window.
+def with_previous_window(
+    readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, rules: CongestionRules = DEFAULT_RULES
+) -> DataFrame:
+    """Window statistics with the segment's previous non-empty window, if it is recent.
 
-    ``prevWindowEnd`` is that window's end (null if none); ``prevSpeed`` its
-    unrounded mean speed when it ended at most ``max_gap_ms`` before this
-    window starts.  Normal windows count as earlier windows, so this runs
-    before any warning filter.  Rows per segment are windows, not readings:
-    the look-back partition grows with the time span, not with traffic.
+    A previous window counts when it ended at most ``max_gap_ms`` before this one
+    starts; ``prevSpeed`` is its unrounded mean speed.  Normal windows count as
+    earlier windows, so this runs before any warning filter.
+
+    A segment's history is looked at in pieces of time, each in a task of its
+    own.  The few windows that matter across a border are in both pieces, so
+    nothing has to be carried from one to the next.
     """
-    w = Window.partitionBy("segmentId").orderBy("windowStart")
+    stats = window_stats_exact(readings, windows, rules, in_pieces=True)
+    w = Window.partitionBy("segmentId", "piece").orderBy("windowStart")
     prev = F.lag(F.struct(*[F.col(c).alias(c) for c in _PREV_FIELDS])).over(w)
-    out = stats.withColumn("_prev", prev)
+    out = stats.withColumn("_prev", prev).where(F.col("piece").eqNullSafe(piece_of(F.col("windowStart"), windows)))
     recent = F.try_subtract("windowStart", "_prev.windowEnd") <= F.lit(windows.max_gap_ms)
     return out.select(
         *[c for c in stats.columns],
@@ -179,12 +197,25 @@ def with_previous_window(stats: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS
     )
 
 
+def earlier_pieces(readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS) -> DataFrame:
+    """For each segment and piece of time with readings, the end of the segment's last window before it."""
+    start = floor_to(F.col("timestamp"), windows.window_ms)
+    last = (
+        readings.filter(valid_reading()).select("segmentId", start.alias("windowStart"))
+        .groupBy("segmentId", piece_of(F.col("windowStart"), windows).alias("piece"))
+        .agg(F.max("windowStart").alias("last"))
+    )
+    before = F.lag("last").over(Window.partitionBy("segmentId").orderBy("piece"))
+    return last.select("segmentId", "piece", F.try_add(before, F.lit(windows.window_ms)).alias("earlierEnd"))
+
+
 def previous_window_speed(
     readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, rules: CongestionRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each segment window with its previous window's end and (if recent) mean speed."""
-    return with_previous_window(window_stats_exact(readings, windows, rules, by_segment=True), windows).select(
-        "segmentId", "windowStart", "avgSpeed", "prevWindowEnd", "prevSpeed"
+    """Each segment window with its previous window's end, however far back, and (if recent) mean speed."""
+    stats = with_previous_window(readings, windows, rules)
+    return stats.join(earlier_pieces(readings, windows), ["segmentId", "piece"], "left").select(
+        "segmentId", "windowStart", "avgSpeed", F.coalesce("prevWindowEnd", "earlierEnd").alias("prevWindowEnd"), "prevSpeed"
     )
 
 
@@ -262,7 +293,7 @@ def graded_windows(
     readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, rules: CongestionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every segment window with exact parts, previous window and level."""
-    return with_levels(with_previous_window(window_stats_exact(readings, windows, rules, by_segment=True), windows), rules)
+    return with_levels(with_previous_window(readings, windows, rules), rules)
 
 
 def congestion_levels(
@@ -293,7 +324,7 @@ def speed_drop_warnings(
     readings: DataFrame, windows: WindowSpec = DEFAULT_WINDOWS, rules: CongestionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Windows flagged only by the sudden-slowdown rule (R4), with the drop in percent."""
-    graded = with_previous_window(window_stats_exact(readings, windows, rules, by_segment=True), windows)
+    graded = with_previous_window(readings, windows, rules)
     r = rule_columns()
     return with_comparisons(graded, rules).filter(~r["r1"] & ~r["r2"] & ~r["r3"] & r["r4"]).select(
         "segmentId",

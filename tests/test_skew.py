@@ -4,6 +4,7 @@ gives exact results.  The readings are generated for the test."""
 import math
 import random
 
+from jamwatch.config import WindowSpec
 from jamwatch.operators import reports as rp
 from jamwatch.operators import segments as seg
 from tests import rules_stream as rs
@@ -55,3 +56,15 @@ def test_hot_segment_copies_collapse(spark):
         first[key] = min(first.get(key, r[0]), r[0])
     got = sorted(r["seq"] for r in rp.dedupe_segment_readings(df.repartition(8)).collect())
     assert got == sorted(first.values())
+
+
+def test_history_in_pieces_equals_whole_history(spark):
+    """Also for gaps that span several pieces, and clocks at both ends of their range."""
+    times = [ts for *_, ts in _readings(seed=3, cold_segments=4) if ts % 200_000 < 90_000]
+    times += [-(2**63), -(2**63) + 9_000, 2**63 - 1, -5, 5]
+    rows = [(i % 3, "gradeOne", 900.0, float(i % 70), 1.0, ts) for i, ts in enumerate(times)]
+    df = spark.createDataFrame(rows, "segmentId long, grade string, q double, v double, k double, timestamp long").repartition(4)
+    for job in (seg.previous_window_speed, seg.congestion_levels):
+        whole, pieces = (sorted(map(repr, job(df, WindowSpec(piece_ms=ms)).collect())) for ms in (10**13, 30_000))
+        assert whole == pieces
+        assert len(whole) > 50
