@@ -5,8 +5,11 @@ shifted by no more than the edits before or after it.  Every line indexes its
 own segments and probes those of lines up to ``edits`` characters shorter, so
 only lines that meet in a segment are compared, by banded edit distance.
 
-Where many different lines share a segment, as in logs or in variants of one
-paragraph, they meet by their rarest pieces of a few letters instead.
+Where many different lines share a segment, as in variants of one paragraph or
+in logs, they are not compared with each other.  Each is compared with one of
+them, the pivot, and meets only lines that leave the pivot at the same letter or
+that become equal by edits towards it.  Lines that still crowd together then
+meet by their rarest pieces of a few letters.
 """
 
 from __future__ import annotations
@@ -22,8 +25,10 @@ from jamwatch.operators.joins import sized_broadcast
 #: Shorter lines stay: headings, list items and brackets repeat for good reason.
 LEAST_CHARS = 20
 EDITS = 2
-#: Lines that share a segment and are compared with each other; more of them need a rare piece in common.
+#: Lines that share a segment and are compared with each other; more of them are first split by pivots.
 MOST_TOGETHER = 50
+#: How often crowded lines are split by new pivots before they meet by rare pieces.
+SPLITS = 2
 #: Letters of the pieces in which such lines are compared.
 PIECE = 3
 #: A line with more copies than this is told apart from its first occurrence before segments are shuffled.
@@ -123,6 +128,80 @@ def rare_piece_keys(texts: DataFrame, work: Workspace, edits: int = EDITS, size:
     return work.store(first.select("line_id", F.inline(keys)), "line-piece-keys")
 
 
+def towards(line: Column, pivot: Column, at: Column) -> Column:
+    """The three texts one edit from ``line`` that go on as ``pivot`` does after ``at`` letters or skip a letter there."""
+    end = F.lit(1 << 30)
+    start, letter = line.substr(F.lit(1), at), pivot.substr(at + 1, F.lit(1))
+    rest, after = line.substr(at + 1, end), line.substr(at + 2, end)
+    return F.array_distinct(F.array(F.concat(start, letter, after), F.concat(start, after), F.concat(start, letter, rest)))
+
+
+def levels(cost: Column, edits: int) -> Column:
+    """Array of (level, indexed): texts meet at a level if one has that cost and both together at most ``edits``."""
+    return F.transform(F.sequence(F.lit(0), F.least(cost, edits - cost)), lambda level: F.struct(
+        level.alias("level"), (level == cost).alias("indexed")))
+
+
+def central_texts(states: DataFrame) -> DataFrame:
+    """``group`` and ``pivot``, the text that shares the longest starts with the others of its group."""
+    step = F.call_function("shiftleft", F.lit(1), F.greatest(F.lit(0), F.floor(F.log2(F.char_length("text"))).cast("int") - 4))
+    starts = F.transform(F.sequence(F.lit(1), F.floor(F.char_length("text") / step).cast("int")), lambda i: F.xxhash64(
+        "group", i * step, F.col("text").substr(F.lit(1), i * step)))
+    marks = states.select("group", F.xxhash64("text").alias("text_id"), F.explode(starts).alias("start"))
+    shared = marks.join(marks.groupBy("start").agg(F.count("*").alias("texts")), "start")
+    best = shared.groupBy("group", "text_id").agg(F.sum("texts").alias("texts")).groupBy("group").agg(
+        F.max_by("text_id", F.struct("texts", "text_id")).alias("best"))
+    return states.join(sized_broadcast(best), "group").where(F.xxhash64("text") == F.col("best")).groupBy("group").agg(
+        F.first("text").alias("pivot"))
+
+
+def split_by_pivots(states: DataFrame, work: Workspace, edits: int, number: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of similar lines in the groups of ``states``, and smaller groups in which all others meet.
+
+    ``states`` has ``group``, ``line_id``, ``place``, ``parity``, and ``text``, which is ``cost``
+    edits from the line.  Of two similar texts, the one that leaves the pivot
+    first can make its first edit there, towards the pivot.  So edit by edit they
+    become equal, or leave the pivot at the same letter and share a new group.
+    """
+    reached = states.join(sized_broadcast(work.store(central_texts(states), f"pivots-{number}")), "group")
+    steps = []
+    for _ in range(edits + 1):
+        steps.append(reached.withColumn("at", F.when(F.col("cost") < edits, common_start(F.col("text"), F.col("pivot")))))
+        reached = steps[-1].where((F.col("cost") < edits) & (F.col("text") != F.col("pivot"))).select(
+            "group", "line_id", "place", "parity", F.explode(towards(F.col("text"), F.col("pivot"), F.col("at"))).alias("text"),
+            (F.col("cost") + 1).alias("cost"), "pivot")
+    reached = steps[0]
+    for step in steps[1:]:
+        reached = reached.union(step)
+    reached = work.store(
+        reached.where(F.col("cost") <= edits).select(
+            F.xxhash64("group", "at").alias("group"), "line_id", "place", "parity", F.xxhash64("text").alias("text_id"),
+            F.when((F.col("cost") < edits) & (F.col("text") != F.col("pivot")), F.col("text")).alias("text"), "cost"),
+        f"pivot-steps-{number}",
+    )
+
+    # Lines with an equal text are similar, so the first of them is enough to tell the others' repeats.
+    equal = reached.select("line_id", "place", "text_id", F.inline(levels(F.col("cost"), edits))).distinct()
+    own = F.struct("place", "line_id")
+    firsts = equal.groupBy("text_id", "level").agg(
+        F.min(own).alias("first"), F.min(F.when(F.col("indexed"), own)).alias("first_indexed"),
+        F.min("line_id").alias("low"), F.max("line_id").alias("high"),
+    ).where("low < high and first_indexed is not null")
+    others = F.array("first_indexed.line_id", F.when(F.col("indexed"), F.col("first.line_id")))
+    pairs = equal.join(firsts, ["text_id", "level"]).select("line_id", F.explode(others).alias("other_id")).where(
+        "line_id != other_id").distinct()
+
+    # What has become the pivot needs no group: texts that it is near to become equal to it as well.
+    group = Window.partitionBy("group")
+    groups = (
+        reached.where("text is not null").drop("text_id").distinct()
+        .select("*", F.min("line_id").over(group).alias("low"), F.max("line_id").over(group).alias("high"),
+                (2 * F.min("cost").over(group)).alias("least"), F.count("*").over(group).alias("lines"))
+        .where(f"low < high and least < {edits}").drop("low", "high", "least")
+    )
+    return work.store(pairs, f"pivot-pairs-{number}"), work.store(groups, f"pivot-groups-{number}")
+
+
 def near_repeats(documents: DataFrame, firsts: DataFrame, work: Workspace, edits: int, least: int) -> DataFrame:
     """``line_id`` and ``check`` of the lines that are within ``edits`` edits of an earlier one.
 
@@ -139,7 +218,7 @@ def near_repeats(documents: DataFrame, firsts: DataFrame, work: Workspace, edits
             "*", F.min("line_id").over(group).alias("low"), F.max("line_id").over(group).alias("high"),
             F.max("indexed").over(group).alias("probed"), F.count("*").over(group).alias("lines"),
         )
-        .where("low < high and probed").select("key", "line_id", "indexed", "lines").distinct(),
+        .where("low < high and probed").select("key", "line_id", "indexed", "lines", "low").distinct(),
         "line-segments",
     )
     ids = sized_broadcast(work.store(meeting.select("line_id").distinct(), "line-candidates"))
@@ -151,16 +230,36 @@ def near_repeats(documents: DataFrame, firsts: DataFrame, work: Workspace, edits
         "line-texts",
     )
     crowded = F.col("lines") > MOST_TOGETHER
-    many = texts.join(sized_broadcast(meeting.where(crowded).select("line_id").distinct()), "line_id", "left_semi")
-    meeting = meeting.where(~crowded).select("line_id", "key", "indexed").union(rare_piece_keys(many, work, edits))
-    sides = meeting.join(texts.select("line_id", "parity"), "line_id")
+    sides = meeting.where(~crowded).join(texts.select("line_id", "parity"), "line_id").select("line_id", "key", "indexed", "parity")
+    states = work.store(
+        meeting.where(crowded).select(F.col("low").alias("group"), "line_id").distinct()
+        .join(texts.select("line_id", "place", "parity", F.col("line").alias("text"), F.lit(0).alias("cost")), "line_id")
+        .select("group", "line_id", "place", "parity", "text", "cost"),
+        "crowded-lines",
+    )
+    equal = []
+    for number in range(SPLITS):
+        if states.isEmpty():
+            break
+        found, groups = split_by_pivots(states, work, edits, number)
+        equal.append(found)
+        # Texts that are all edits but one away from their lines have one edit left in their group.
+        sides = sides.union(groups.where(~crowded).select(
+            "line_id", "group", "parity", F.inline(levels(F.col("cost"), edits - 1))).select(
+            "line_id", F.xxhash64("group", "level").alias("key"), "indexed", "parity"))
+        states = groups.where(crowded).drop("lines")
+    if not states.isEmpty():
+        many = texts.join(sized_broadcast(states.select("line_id").distinct()), "line_id", "left_semi")
+        sides = sides.union(rare_piece_keys(many, work, edits).join(texts.select("line_id", "parity"), "line_id"))
+    sides = work.store(sides.distinct(), "line-sides")
     probe = sides.select("key", F.col("line_id").alias("other_id"), F.col("parity").alias("other_parity"))
     close = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * edits
-    pairs = (
-        sides.where("indexed").join(probe, "key").where((F.col("line_id") != F.col("other_id")) & close)
-        .select(F.least("line_id", "other_id").alias("line_id"), F.greatest("line_id", "other_id").alias("other_id"))
-        .distinct()
-    )
+    pairs = sides.where("indexed").join(probe, "key").where((F.col("line_id") != F.col("other_id")) & close).select(
+        "line_id", "other_id")
+    for found in equal:
+        pairs = pairs.union(found)
+    pairs = pairs.select(
+        F.least("line_id", "other_id").alias("line_id"), F.greatest("line_id", "other_id").alias("other_id")).distinct()
     left = texts.select("line_id", "check", "line", "place")
     right = left.toDF("other_id", "other_check", "other", "other_place")
     one, other = F.struct("line_id", "check"), F.struct(F.col("other_id").alias("line_id"), F.col("other_check").alias("check"))

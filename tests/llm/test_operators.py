@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jamwatch.llm import ngram_join
+from jamwatch.llm import line_dedup, ngram_join
 from jamwatch.llm.decontamination import contamination
 from jamwatch.llm.exact_dedup import exact_duplicates, summarise
 from jamwatch.llm.fixity import audit_replicas, warc_records
@@ -140,6 +141,35 @@ def test_many_similar_lines_and_clashing_columns(spark):
         assert [found[i][c] for c in ("_id", "dropped", "row")] == others and found[i]["dropped_lines"] == sum(near[own])
 
 
+def test_variants_of_one_line_are_not_all_compared(spark, monkeypatch):
+    """Made-up variants of one line: each is compared with few others, and none within two edits is missed."""
+    pick = random.Random(11)
+    base = " ".join("".join(pick.choices("abcdefgh", k=pick.randint(2, 7))) for _ in range(50))
+    lines = []
+    for i in range(300):
+        line = base
+        for _ in range(2 if i % 3 else i % 5):
+            at = pick.randrange(len(line))
+            line = line[:at] + pick.choice(["", "uv", "xyz", "w", "é"]) + line[at + pick.randrange(2):]
+        lines.append(line)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    one, other = docs.alias("one"), docs.alias("other")
+    near = one.join(other, F.expr("one.doc_id > other.doc_id and levenshtein(one.text, other.text, 2) >= 0"))
+    expected = {r["doc_id"] for r in near.select("one.doc_id").distinct().collect()}
+
+    compared, within_edits = spark.sparkContext.accumulator(0), line_dedup.within_edits
+
+    def count(line):
+        compared.add(1)
+        return True
+
+    counted = F.udf(count, "boolean")
+    monkeypatch.setattr(line_dedup, "within_edits", lambda a, b, edits: F.when(counted(a), within_edits(a, b, edits)))
+    found = {r["doc_id"] for r in drop_repeated_lines(docs).where("dropped_lines = 1").collect()}
+    assert found == expected and 20 < len(found) < 280
+    assert compared.value < 10 * len(lines)
+
+
 def test_text_with_thousands_of_secrets(spark, tmp_path):
     # Made-up digests.
     text = " ".join(f"{i:040x}" for i in range(3000)) + " 12 token=abcdefg"
