@@ -142,15 +142,18 @@ def levels(cost: Column, edits: int) -> Column:
         level.alias("level"), (level == cost).alias("indexed")))
 
 
-def central_texts(states: DataFrame) -> DataFrame:
+def central_texts(states: DataFrame, work: Workspace, number: int) -> DataFrame:
     """``group`` and ``pivot``, the text that shares the longest starts with the others of its group."""
     step = F.call_function("shiftleft", F.lit(1), F.greatest(F.lit(0), F.floor(F.log2(F.char_length("text"))).cast("int") - 4))
     starts = F.transform(F.sequence(F.lit(1), F.floor(F.char_length("text") / step).cast("int")), lambda i: F.xxhash64(
         "group", i * step, F.col("text").substr(F.lit(1), i * step)))
     marks = states.select("group", F.xxhash64("text").alias("text_id"), F.explode(starts).alias("start"))
     shared = marks.join(marks.groupBy("start").agg(F.count("*").alias("texts")), "start")
-    best = shared.groupBy("group", "text_id").agg(F.sum("texts").alias("texts")).groupBy("group").agg(
-        F.max_by("text_id", F.struct("texts", "text_id")).alias("best"))
+    best = work.store(
+        shared.groupBy("group", "text_id").agg(F.sum("texts").alias("texts")).groupBy("group").agg(
+            F.max_by("text_id", F.struct("texts", "text_id")).alias("best")),
+        f"pivot-ids-{number}",
+    )
     return states.join(sized_broadcast(best), "group").where(F.xxhash64("text") == F.col("best")).groupBy("group").agg(
         F.first("text").alias("pivot"))
 
@@ -163,7 +166,7 @@ def split_by_pivots(states: DataFrame, work: Workspace, edits: int, number: int)
     first can make its first edit there, towards the pivot.  So edit by edit they
     become equal, or leave the pivot at the same letter and share a new group.
     """
-    reached = states.join(sized_broadcast(work.store(central_texts(states), f"pivots-{number}")), "group")
+    reached = states.join(sized_broadcast(work.store(central_texts(states, work, number), f"pivots-{number}")), "group")
     steps = []
     for _ in range(edits + 1):
         steps.append(reached.withColumn("at", F.when(F.col("cost") < edits, common_start(F.col("text"), F.col("pivot")))))
